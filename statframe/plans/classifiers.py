@@ -10,6 +10,7 @@ its test predictions next to the model.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,19 +85,25 @@ def classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(results, "model string, n_test bigint, accuracy double, majority_share double")
 
 
+def save_naive_bayes(spark: SparkSession, folder: str, path: str) -> str:
+    """Fit the naive Bayes pipeline on the training split and save it to ``path``."""
+    train, _ = split_events(spark, folder)
+    model, _ = models.fit_event_classifier(train, "naive_bayes", seed=SEED)
+    model.write().save(path)
+    return path
+
+
 def event_classifier_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Save the naive Bayes pipeline, reload it, and count rows scored identically by both.
 
     Both models score every usable row in the same pass: the reloaded
     pipeline's prediction is added next to the original's, with no join.
     """
-    train, _ = split_events(spark, folder)
     usable = models.usable_events(tables.visitor_events(spark, folder))
+    train, _ = split_events(spark, folder)
     model, _ = models.fit_event_classifier(train, "naive_bayes", seed=SEED)
     path = f"{workspace.run_folder(spark, 'event_classifier_save_reload')}/{workspace.timestamped_name('naive_bayes')}"
     model.write().save(path)
-    from pyspark.ml import PipelineModel
-
     reloaded = PipelineModel.load(path)
     first = models.score_events(model, usable).withColumnRenamed("prediction", "_first")
     both = models.score_events(reloaded, first).withColumnRenamed("prediction", "_second")
