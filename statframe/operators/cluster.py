@@ -51,19 +51,29 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features", inva
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid=invalid).transform(df)
 
 
-def fit_kmeans(points: DataFrame, features: Sequence[str], k: int = 3, seed: int = 24,
-               max_iter: int = 10000, tol: float = 1e-6) -> KMeansModel:
-    """Fit Euclidean k-means (k-means|| initialisation) on complete points.
+def point_vectors(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The points as one persisted ``features`` vector column.
 
-    The assembled points are persisted for the iterations, spilling to disk
-    when they do not fit in memory, and released afterwards.
+    The iterations pass over these vectors many times; they are kept in
+    memory, spilling to disk when they do not fit. Unpersist when done.
     """
-    data = assemble(points, features).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    return assemble(points, features).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_kmeans_vectors(vectors: DataFrame, k: int = 3, seed: int = 24, max_iter: int = 10000,
+                       tol: float = 1e-6) -> KMeansModel:
+    """Fit Euclidean k-means (k-means|| initialisation) on a ``features`` vector column."""
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
+
+
+def fit_kmeans(points: DataFrame, features: Sequence[str], k: int = 3, seed: int = 24,
+               max_iter: int = 10000, tol: float = 1e-6) -> KMeansModel:
+    """Fit Euclidean k-means on complete points (see :func:`point_vectors`)."""
+    data = point_vectors(points, features)
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(data)
+        return fit_kmeans_vectors(data, k, seed, max_iter, tol)
     finally:
         data.unpersist()
-    return model
 
 
 def sorted_centres(model: KMeansModel) -> Centres:

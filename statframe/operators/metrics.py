@@ -51,16 +51,17 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
     )
 
 
-def class_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """``label, support, precision, recall, f1`` for every class of the union.
+def metrics_from_counts(cells: DataFrame) -> DataFrame:
+    """``label, support, precision, recall, f1`` from ``label, prediction, n`` cell counts.
 
-    support counts rows with that label; precision = tp / predicted,
-    recall = tp / support, f1 their harmonic mean; a zero denominator gives 0.
+    Works on raw or zero-filled counts: classes are the union of the labels
+    and predictions that appear. support counts rows with that label;
+    precision = tp / predicted, recall = tp / support, f1 their harmonic
+    mean; a zero denominator gives 0.
     """
-    cells = _cells(scored, label, prediction)
     support = cells.groupBy("label").agg(F.sum("n").alias("support"))
     predicted = cells.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
-    tp = cells.where(F.col("label") == F.col("prediction")).select("label", F.col("n").alias("tp"))
+    tp = cells.where(F.col("label") == F.col("prediction")).groupBy("label").agg(F.sum("n").alias("tp"))
     classes = _classes(cells).withColumnRenamed("cls", "label")
     joined = classes.join(support, "label", "left").join(predicted, "label", "left").join(tp, "label", "left")
     s = F.coalesce(F.col("support"), F.lit(0))
@@ -79,7 +80,27 @@ def class_metrics(scored: DataFrame, label: str = "label", prediction: str = "pr
     return out.withColumn("f1", f1)
 
 
+def accuracy_from_counts(cells: DataFrame) -> DataFrame:
+    """``n, accuracy`` from cell counts (accuracy NULL when there is no row)."""
+    total = F.sum("n")
+    right = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0)))
+    return cells.agg(
+        F.coalesce(total, F.lit(0)).cast("bigint").alias("n"),
+        F.when(total > 0, right / total).alias("accuracy"),
+    )
+
+
+def class_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``label, support, precision, recall, f1`` for every class of the union."""
+    return metrics_from_counts(_cells(scored, label, prediction))
+
+
+def class_report_from_counts(cells: DataFrame) -> DataFrame:
+    """:func:`metrics_from_counts` plus the overall ``accuracy`` on every row."""
+    acc = accuracy_from_counts(cells).select("accuracy").scalar()
+    return metrics_from_counts(cells).withColumn("accuracy", acc)
+
+
 def class_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """:func:`class_metrics` plus the overall ``accuracy`` repeated on every row."""
-    acc = accuracy(scored, label, prediction).select("accuracy").scalar()
-    return class_metrics(scored, label, prediction).withColumn("accuracy", acc)
+    return class_report_from_counts(_cells(scored, label, prediction))

@@ -121,21 +121,26 @@ KMEANS_DISTANCE_SUM_SQL = _GIVEN_DISTANCES + (
 def kmeans_k_sweep(spark: SparkSession, folder: str, ks: range = range(2, 9)) -> DataFrame:
     """Total squared distance and smallest cluster size of k-means for k = 2..8.
 
-    The complete points are persisted once for all fits.
+    The point vectors are cached once and the fits run concurrently as
+    independent Spark jobs, so small fits do not leave the cluster idle.
     """
-    from pyspark import StorageLevel
+    from concurrent.futures import ThreadPoolExecutor
+
+    points = _points(spark, folder)
+    vectors = cluster.point_vectors(points, ACTIVITY_FEATURES)
+
+    def one(k: int) -> tuple[int, float, int]:
+        model = cluster.fit_kmeans_vectors(vectors, k, SEED, MAX_ITER)
+        centres = cluster.sorted_centres(model)
+        table = cluster.cluster_table(points, ACTIVITY_FEATURES, centres, CENTRE_NAMES)
+        row = table.agg(F.first("wssse").alias("wssse"), F.min("size").alias("smallest")).first()
+        return int(k), float(row["wssse"]), int(row["smallest"])
 
-    points = _points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        results = []
-        for k in ks:
-            model = cluster.fit_kmeans(points, ACTIVITY_FEATURES, k, SEED, MAX_ITER)
-            centres = cluster.sorted_centres(model)
-            table = cluster.cluster_table(points, ACTIVITY_FEATURES, centres, CENTRE_NAMES)
-            row = table.agg(F.first("wssse").alias("wssse"), F.min("size").alias("smallest")).first()
-            results.append((int(k), float(row["wssse"]), int(row["smallest"])))
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            results = list(pool.map(one, ks))
     finally:
-        points.unpersist()
+        vectors.unpersist()
     return spark.createDataFrame(results, "k int, wssse double, smallest bigint")
 
 

@@ -114,3 +114,22 @@ def test_classifier_pipeline_saves_with_label_mapping(spark, scratch):
     joined = a.join(b, "timestamp")
     assert joined.where(F.col("p1") != F.col("p2")).count() == 0
     assert {r["p1"] for r in joined.collect()} <= {"view", "addtocart", "transaction"}
+
+
+def test_linear_margin_stage_matches_one_vs_rest(spark):
+    from pyspark.ml.classification import LinearSVC, OneVsRest
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    df = planted_events(spark, 900).withColumn("const", F.lit(1.0))
+    feats = ["timestamp", "visitorid", "itemid", "const"]
+    data = VectorAssembler(inputCols=feats, outputCol="features").transform(
+        df.withColumn("label_index", F.when(F.col("event") == "view", 0.0).when(F.col("event") == "addtocart", 1.0).otherwise(2.0))
+    )
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=False).fit(data)
+    scaled = scaler.transform(data)
+    ovr = OneVsRest(classifier=LinearSVC(featuresCol="scaled", labelCol="label_index", maxIter=5, regParam=0.01),
+                    featuresCol="scaled", labelCol="label_index").fit(scaled)
+    expected = [r["prediction"] for r in ovr.transform(scaled).orderBy("timestamp").collect()]
+    stage = models.linear_margin_stage(ovr, scaler, feats)
+    got = [r["prediction"] for r in stage.transform(df).orderBy("timestamp").collect()]
+    assert got == expected
