@@ -46,6 +46,19 @@ def complete_points(df: DataFrame, features: Sequence[str], strict: bool = False
     return df.where(cond)
 
 
+def feature_arrays(df: DataFrame, features: Sequence[str], keep: Sequence[str] = (), invalid: str = "error") -> DataFrame:
+    """``keep..., features``: the features packed in order into an array of doubles.
+
+    ``invalid='error'`` (the default) refuses input with any row whose
+    features are not all present, reporting how many such rows there are;
+    ``invalid='skip'`` drops those rows instead. Values are not changed.
+    """
+    if invalid not in ("error", "skip"):
+        raise ValueError(f"invalid must be 'error' or 'skip', not {invalid!r}")
+    points = complete_points(df, features, strict=(invalid == "error"))
+    return points.select(*[q(k) for k in keep], F.array(*[q(f).cast("double") for f in features]).alias("features"))
+
+
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features", invalid: str = "error") -> DataFrame:
     """Pack ``features`` into one vector column; ``invalid='error'`` refuses NULL/NaN."""
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid=invalid).transform(df)

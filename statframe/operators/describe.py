@@ -241,7 +241,9 @@ def percentiles_approx(
     ]
     stacked = _stack(_grouped(df, by).agg(*aggs), by, cols, ["values"])
     pct = F.array(*[F.lit(int(p)) for p in percents])
-    zipped = F.arrays_zip(pct.alias("percent"), F.col("values").alias("value"))
+    # A group without values has a NULL sketch result: keep one NULL per percent.
+    values = F.coalesce(F.col("values"), F.array_repeat(F.lit(None).cast("double"), len(percents)))
+    zipped = F.arrays_zip(pct.alias("percent"), values.alias("value"))
     exploded = stacked.select(*[q(b) for b in by], "column_name", F.inline(zipped))
     return exploded.select(
         *[q(b) for b in by],
@@ -285,7 +287,15 @@ def exact_median_of_long(long: DataFrame, keys: Sequence[str], accuracy: int = 2
         F.floor((F.col("_n") + 1) / 2).alias("_k1"),
         (F.floor(F.col("_n") / 2) + 1).alias("_k2"),
     )
-    tagged = join_null_safe(long, sketch, keys)
+    # Keyed by column alone, the bracket tables have one row per described
+    # column: a proven bound, so they are broadcast. Per-group brackets are
+    # left to adaptive execution, which broadcasts them once it has measured them.
+    bounded = list(keys) == ["column_name"]
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if bounded else df
+
+    tagged = join_null_safe(long, small(sketch), keys)
     checks = tagged.groupBy(*[q(k) for k in keys]).agg(
         F.count_if(F.col("value") < F.col("_lo")).alias("_below"),
         F.count_if(F.col("value").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
@@ -300,7 +310,7 @@ def exact_median_of_long(long: DataFrame, keys: Sequence[str], accuracy: int = 2
         F.when(ok, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_to"),
         F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_base"),
     )
-    inside = join_null_safe(long, bracket, keys).where(F.col("value").between(F.col("_from"), F.col("_to")))
+    inside = join_null_safe(long, small(bracket), keys).where(F.col("value").between(F.col("_from"), F.col("_to")))
     counts = inside.groupBy(*[q(k) for k in keys], "value", "_k1", "_k2", "_base").agg(
         F.count(F.lit(1)).alias("_c")
     )

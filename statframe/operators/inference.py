@@ -153,7 +153,7 @@ def z_test(df: DataFrame, value: str, group: str, a: str, b: str, sigma: float =
     second sample's size and overstates z (by sqrt(2) for equal groups); it
     is kept for comparison with results computed that way. p-values are
     erfc(|z| / sqrt(2)), which stays positive for tiny tails. status is
-    ``empty_group`` (all statistics NULL) or ``ok``.
+    ``empty_group`` (statistics and p-values NULL) or ``ok``.
     """
     s = _group_stats(df, value, group, a, b)
     diff = F.col("mean_a") - F.col("mean_b")
@@ -163,8 +163,8 @@ def z_test(df: DataFrame, value: str, group: str, a: str, b: str, sigma: float =
     out = s.select(
         F.col("n_a").cast("bigint").alias("n_a"),
         F.col("n_b").cast("bigint").alias("n_b"),
-        F.when(~empty, F.col("mean_a")).alias("mean_a"),
-        F.when(~empty, F.col("mean_b")).alias("mean_b"),
+        "mean_a",
+        "mean_b",
         F.when(~empty, z).alias("statistic"),
         F.when(~empty, z_first).alias("statistic_first"),
         F.when(empty, F.lit("empty_group")).otherwise(F.lit("ok")).alias("status"),

@@ -154,15 +154,15 @@ def kmeans_model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     return cluster.compare_models(points, ACTIVITY_FEATURES, model, reloaded)
 
 
-def assemble_features_strict(spark: SparkSession, folder: str, mode: str = "skip") -> DataFrame:
+def assemble_features_strict(spark: SparkSession, folder: str) -> DataFrame:
     """customer_id and the two scores packed into one array, in feature order.
 
-    The default ``mode='error'`` refuses input with any incomplete row and
-    reports how many there are; ``mode='skip'`` drops such rows.
+    The assembly refuses incomplete input by default and reports how many
+    rows are incomplete (see ``cluster.feature_arrays``); this report is its
+    skip mode, which drops those rows.
     """
     df = tables.activity_profiles(spark, folder)
-    points = cluster.complete_points(df, ACTIVITY_FEATURES, strict=(mode == "error"))
-    return points.select("customer_id", F.array(*[q(f).cast("double") for f in ACTIVITY_FEATURES]).alias("features"))
+    return cluster.feature_arrays(df, ACTIVITY_FEATURES, keep=["customer_id"], invalid="skip")
 
 
 def kmeans_visitor_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,3 +142,9 @@ def test_single_scan_for_one_pass_statistics(spark, data_dir):
     assert plan.count("FileScan parquet") == 1
     assert "ReadSchema: struct<sepal_length:double,sepal_width:double>" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_percentiles_of_an_empty_group_are_null(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "g string, x double")
+    got = {(r["g"], r["percent"]): r["value"] for r in describe.percentiles_approx(df, ["x"], [25, 75], by=["g"]).collect()}
+    assert got == {("a", 25): 1.0, ("a", 75): 2.0, ("b", 25): None, ("b", 75): None}

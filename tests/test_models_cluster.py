@@ -133,3 +133,11 @@ def test_linear_margin_stage_matches_one_vs_rest(spark):
     stage = models.linear_margin_stage(ovr, scaler, feats)
     got = [r["prediction"] for r in stage.transform(df).orderBy("timestamp").collect()]
     assert got == expected
+
+
+def test_feature_arrays_refuse_by_default(spark):
+    df = spark.createDataFrame([(1, 0.5, 0.25), (2, None, 0.1), (3, 0.2, float("nan"))], "id long, a double, b double")
+    with pytest.raises(ValueError, match="2 rows"):
+        cluster.feature_arrays(df, ["a", "b"], keep=["id"])
+    got = cluster.feature_arrays(df, ["a", "b"], keep=["id"], invalid="skip").collect()
+    assert [(r["id"], r["features"]) for r in got] == [(1, [0.5, 0.25])]
