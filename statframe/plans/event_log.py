@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statframe.operators import events, quality
-from statframe.sources import tables
+from statframe.sources import tables, workspace
 
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +88,15 @@ FROM visitor_events GROUP BY visitorid
 
 
 def event_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Event rows failing validation, with the first failing reason."""
-    return quality.quarantine(tables.visitor_events(spark, folder), quality.event_rules())
+    """Event rows failing validation, with the first failing reason.
+
+    Passing rows are written to a clean event table and failing rows, with
+    their reason, to a quarantine table; the quarantine is returned.
+    """
+    base = workspace.run_folder(spark, "event_log_quarantine")
+    events_df = tables.visitor_events(spark, folder)
+    _, bad = quality.write_clean_and_quarantine(events_df, quality.event_rules(), f"{base}/clean", f"{base}/quarantine")
+    return spark.read.parquet(bad)
 
 
 EVENT_LOG_QUARANTINE_SQL = """

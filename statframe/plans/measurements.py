@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.operators import describe, quality, rows
-from statframe.sources import tables
+from statframe.sources import tables, workspace
 from statframe.sources.tables import MEASURES
 
 SPECIES = ["species"]
@@ -227,6 +227,37 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     return describe.standard_scale(df, MEASURES, keep=["specimen_id"])
 
 
+def deduplicated_measure_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Means over distinct specimen sheets next to the raw means.
+
+    A re-loaded sheet repeats its specimen_id with identical values, so raw
+    statistics over-weight re-loaded specimens. Per measure: n_rows present
+    values over all rows, n_specimens present values over distinct
+    specimens, and the mean of each. Copies are removed with one shuffle by
+    specimen_id (partially deduplicated before it); an id repeats only a
+    few times, so no task receives a large group.
+    """
+    df = _m(spark, folder, ["specimen_id", *MEASURES])
+    raw = describe.mean(df, MEASURES).select("column_name", F.col("n").alias("n_rows"), F.col("mean").alias("mean_raw"))
+    distinct = describe.mean(df.dropDuplicates(["specimen_id"]), MEASURES).select(
+        "column_name", F.col("n").alias("n_specimens"), "mean"
+    )
+    return raw.join(distinct, "column_name").select("column_name", "n_rows", "n_specimens", "mean", "mean_raw")
+
+
+DEDUPLICATED_MEASURE_MEANS_SQL = f"""
+WITH d AS (SELECT * FROM flower_measurements QUALIFY row_number() OVER (PARTITION BY specimen_id) = 1),
+r AS (SELECT column_name, count(v) AS n_rows, avg(v) AS mean_raw FROM {_PRESENT_LONG} GROUP BY column_name),
+u AS (SELECT column_name, count(v) AS n_specimens, avg(v) AS mean FROM (
+        SELECT column_name, v FROM (
+          UNPIVOT d ON sepal_length, sepal_width, petal_length, petal_width INTO NAME column_name VALUE v)
+        WHERE NOT isnan(v)) GROUP BY column_name)
+SELECT c.column_name, coalesce(n_rows, 0) AS n_rows, coalesce(n_specimens, 0) AS n_specimens, mean, mean_raw
+FROM (VALUES ('sepal_length'), ('sepal_width'), ('petal_length'), ('petal_width')) c(column_name)
+LEFT JOIN r USING (column_name) LEFT JOIN u USING (column_name)
+"""
+
+
 # ---------------------------------------------------------------- per species
 
 
@@ -317,8 +348,15 @@ FROM flower_measurements
 
 
 def measurement_table_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows unfit for analysis with the first failing reason: missing_value, bad_value, bad_label."""
-    return quality.quarantine(_m(spark, folder), quality.measurement_rules(MEASURES, "species"))
+    """Rows unfit for analysis with the first failing reason: missing_value, bad_value, bad_label.
+
+    Passing rows are written to a clean measurement table and failing rows,
+    with their reason, to a quarantine table; the quarantine is returned.
+    """
+    base = workspace.run_folder(spark, "measurement_table_quarantine")
+    rules = quality.measurement_rules(MEASURES, "species")
+    _, bad = quality.write_clean_and_quarantine(_m(spark, folder), rules, f"{base}/clean", f"{base}/quarantine")
+    return spark.read.parquet(bad)
 
 
 MEASUREMENT_TABLE_QUARANTINE_SQL = """

@@ -24,6 +24,7 @@ CASES = [
     (measurements.preview_rows, measurements.PREVIEW_ROWS_SQL),
     (measurements.keyed_train_test_split, measurements.KEYED_TRAIN_TEST_SPLIT_SQL),
     (measurements.measurement_table_quarantine, measurements.MEASUREMENT_TABLE_QUARANTINE_SQL),
+    (measurements.deduplicated_measure_means, measurements.DEDUPLICATED_MEASURE_MEANS_SQL),
     (event_log.epoch_to_timestamp, event_log.EPOCH_TO_TIMESTAMP_SQL),
     (event_log.event_time_features, event_log.EVENT_TIME_FEATURES_SQL),
     (event_log.event_time_profile, event_log.EVENT_TIME_PROFILE_SQL),
