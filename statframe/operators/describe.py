@@ -259,19 +259,42 @@ def median_approx(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) ->
     return p.select("column_name", F.col("value").alias("median"))
 
 
-def exact_median_of_long(long: DataFrame, keys: Sequence[str], accuracy: int = 20000) -> DataFrame:
+def _pick_middle(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys..., _v1, _v2`` from ranked value counts ``keys..., _below, _v, _c, _base, _k1, _k2``.
+
+    Rows are ranked per group by (``_below`` first, then value); ``_base``
+    counts values that precede all counted rows. A middle rank that falls in
+    the ``_below`` bucket or beyond the counted values yields NULL.
+    """
+    w = Window.partitionBy(*[q(k) for k in keys]).orderBy(F.col("_below").desc(), F.col("_v").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = counts.withColumn("_cum", F.col("_base") + F.sum("_c").over(w))
+    ranked = ranked.withColumn("_prev", F.col("_cum") - F.col("_c"))
+
+    def at_rank(k: str) -> Column:
+        hit = ~F.col("_below") & (F.col("_prev") < F.col(k)) & (F.col(k) <= F.col("_cum"))
+        return F.max(F.when(hit, F.col("_v")))
+
+    return ranked.groupBy(*[q(k) for k in keys]).agg(at_rank("_k1").alias("_v1"), at_rank("_k2").alias("_v2"))
+
+
+def exact_median_of_long(long: DataFrame, keys: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """``keys..., median`` over a long table of present ``value`` rows.
 
     The median of n sorted values is the mean of those at ranks
     floor((n + 1) / 2) and floor(n / 2) + 1. Sorting a whole group in one
     task does not scale, so the middle is bracketed first:
 
-    1. a rank sketch gives values just below and above the middle;
-    2. one counting pass checks that the two middle ranks fall inside the
-       bracket (when the check fails the whole range is used instead, so the
-       result is always exact);
-    3. only the values inside the bracket, about 6n / accuracy of them, are
-       counted and ranked to pick the two middle values.
+    1. a rank sketch of fixed size gives values just below and above the
+       middle (about 6n / accuracy values apart);
+    2. one aggregation counts each distinct value inside the bracket and
+       lumps all values below it into a single bucket; ranking those few
+       rows per group finds the two middle values;
+    3. a group whose middle ranks fall outside its bracket is ranked over its
+       full range instead, so the result is always exact. When no group
+       needs it, adaptive execution sees the empty list of such groups and
+       skips that scan.
     """
     width = 3.0 / accuracy
     lo_q, hi_q = max(0.0, 0.5 - width), min(1.0, 0.5 + width)
@@ -281,54 +304,40 @@ def exact_median_of_long(long: DataFrame, keys: Sequence[str], accuracy: int = 2
     )
     sketch = sketch.select(
         *[q(k) for k in keys],
-        "_n",
         F.col("_br")[0].alias("_lo"),
         F.col("_br")[1].alias("_hi"),
         F.floor((F.col("_n") + 1) / 2).alias("_k1"),
         (F.floor(F.col("_n") / 2) + 1).alias("_k2"),
     )
-    # Keyed by column alone, the bracket tables have one row per described
-    # column: a proven bound, so they are broadcast. Per-group brackets are
-    # left to adaptive execution, which broadcasts them once it has measured them.
-    bounded = list(keys) == ["column_name"]
-
-    def small(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if bounded else df
-
-    tagged = join_null_safe(long, small(sketch), keys)
-    checks = tagged.groupBy(*[q(k) for k in keys]).agg(
-        F.count_if(F.col("value") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("value").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
-    )
-    bracket = join_null_safe(sketch, checks, keys)
-    ok = (F.col("_below") < F.col("_k1")) & ((F.col("_below") + F.col("_inside")) >= F.col("_k2"))
-    bracket = bracket.select(
+    # Keyed by column alone, the bracket table has one row per described
+    # column: a proven bound, so it is broadcast. Per-group brackets are left
+    # to adaptive execution, which broadcasts them once it has measured them.
+    if list(keys) == ["column_name"]:
+        sketch = F.broadcast(sketch)
+    tagged = join_null_safe(long, sketch, keys).where(F.col("value") <= F.col("_hi"))
+    below = F.col("value") < F.col("_lo")
+    counts = tagged.groupBy(
         *[q(k) for k in keys],
+        below.alias("_below"),
+        F.when(~below, F.col("value")).alias("_v"),
         "_k1",
         "_k2",
-        F.when(ok, F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_from"),
-        F.when(ok, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_to"),
-        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_base"),
-    )
-    inside = join_null_safe(long, small(bracket), keys).where(F.col("value").between(F.col("_from"), F.col("_to")))
-    counts = inside.groupBy(*[q(k) for k in keys], "value", "_k1", "_k2", "_base").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    w = Window.partitionBy(*[q(k) for k in keys]).orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = counts.withColumn("_cum", F.col("_base") + F.sum("_c").over(w))
-    ranked = ranked.withColumn("_prev", F.col("_cum") - F.col("_c"))
-
-    def at_rank(k: str) -> Column:
-        hit = (F.col("_prev") < F.col(k)) & (F.col(k) <= F.col("_cum"))
-        return F.max(F.when(hit, F.col("value")))
-
-    picked = ranked.groupBy(*[q(k) for k in keys]).agg(at_rank("_k1").alias("_v1"), at_rank("_k2").alias("_v2"))
+    ).agg(F.count(F.lit(1)).alias("_c"))
+    fast = _pick_middle(counts.withColumn("_base", F.lit(0)), keys)
+
+    failed = fast.where(F.col("_v1").isNull() | F.col("_v2").isNull()).select(*[q(k) for k in keys])
+    sizes = sketch.select(*[q(k) for k in keys], "_k1", "_k2")
+    full = join_null_safe(join_null_safe(long, failed, keys), sizes, keys)
+    full_counts = full.groupBy(
+        *[q(k) for k in keys], F.lit(False).alias("_below"), F.col("value").alias("_v"), "_k1", "_k2"
+    ).agg(F.count(F.lit(1)).alias("_c"))
+    slow = _pick_middle(full_counts.withColumn("_base", F.lit(0)), keys)
+
+    picked = fast.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull()).unionByName(slow)
     return picked.select(*[q(k) for k in keys], ((F.col("_v1") + F.col("_v2")) / 2).alias("median"))
 
 
-def median_exact(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), accuracy: int = 20000) -> DataFrame:
+def median_exact(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
     """``by..., column_name, median``: the middle value, or the mean of the middle pair."""
     long = long_values(df, cols, by)
     medians = exact_median_of_long(long, [*by, "column_name"], accuracy)
@@ -401,7 +410,7 @@ def _all_present(cols: Sequence[str]) -> Column:
 # ---------------------------------------------------------------- profile
 
 
-def profile(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), accuracy: int = 20000) -> DataFrame:
+def profile(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
     """``by..., column_name, n_rows, n_missing, mean, stddev, min, max, median, skewness, kurtosis``.
 
     One aggregation for the counts, moments and extremes, plus the exact

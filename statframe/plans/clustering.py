@@ -137,7 +137,7 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks: range = range(2, 9)) ->
         return int(k), float(row["wssse"]), int(row["smallest"])
 
     try:
-        with ThreadPoolExecutor(max_workers=4) as pool:
+        with ThreadPoolExecutor(max_workers=min(len(ks), 8)) as pool:
             results = list(pool.map(one, ks))
     finally:
         vectors.unpersist()

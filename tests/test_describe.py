@@ -148,3 +148,15 @@ def test_percentiles_of_an_empty_group_are_null(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", None)], "g string, x double")
     got = {(r["g"], r["percent"]): r["value"] for r in describe.percentiles_approx(df, ["x"], [25, 75], by=["g"]).collect()}
     assert got == {("a", 25): 1.0, ("a", 75): 2.0, ("b", 25): None, ("b", 75): None}
+
+
+def test_middle_ranks_outside_the_bracket_give_null(spark):
+    # Ranked counts of one group: 5 values below the bracket, then 3 and 4.
+    counts = spark.createDataFrame(
+        [("x", True, None, 5, 0, 3, 4), ("x", False, 3.0, 1, 0, 3, 4), ("x", False, 4.0, 1, 0, 3, 4),
+         ("y", True, None, 1, 0, 2, 3), ("y", False, 7.0, 1, 0, 2, 3), ("y", False, 8.0, 1, 0, 2, 3)],
+        "column_name string, _below boolean, _v double, _c long, _base long, _k1 long, _k2 long",
+    )
+    got = {r["column_name"]: (r["_v1"], r["_v2"]) for r in describe._pick_middle(counts, ["column_name"]).collect()}
+    assert got["x"] == (None, None)
+    assert got["y"] == (7.0, 8.0)
