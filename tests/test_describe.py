@@ -137,8 +137,14 @@ def test_profile_groups_include_null_group(spark):
 def test_single_scan_for_one_pass_statistics(spark, data_dir):
     from statframe.sources import tables
 
+    import contextlib
+    import io
+
     df = tables.measurements(spark, f"{data_dir}/sf0.001")
-    plan = describe.mean(df, ["sepal_length", "sepal_width"])._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        describe.mean(df, ["sepal_length", "sepal_width"]).explain()
+    plan = out.getvalue()
     assert plan.count("FileScan parquet") == 1
     assert "ReadSchema: struct<sepal_length:double,sepal_width:double>" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
