@@ -141,3 +141,15 @@ def test_feature_arrays_refuse_by_default(spark):
         cluster.feature_arrays(df, ["a", "b"], keep=["id"])
     got = cluster.feature_arrays(df, ["a", "b"], keep=["id"], invalid="skip").collect()
     assert [(r["id"], r["features"]) for r in got] == [(1, [0.5, 0.25])]
+
+
+def test_regression_refuses_a_fit_that_is_not_unique(spark):
+    collinear = spark.createDataFrame([(float(i), float(i), 2.0 * i) for i in range(10)], "y double, a double, b double")
+    with pytest.raises(ValueError, match="collinear"):
+        models.fit_linear_regression(collinear, ["a", "b"], "y")
+    constant = spark.createDataFrame([(float(i), float(i), 1.0) for i in range(10)], "y double, a double, b double")
+    with pytest.raises(ValueError, match="constant"):
+        models.fit_linear_regression(constant, ["a", "b"], "y")
+    tiny = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, 3.0, 1.0)], "y double, a double, b double")
+    with pytest.raises(ValueError, match="at least 3 rows"):
+        models.fit_linear_regression(tiny, ["a", "b"], "y")
