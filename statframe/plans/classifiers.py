@@ -73,6 +73,27 @@ def naive_bayes_model_terms(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(models.naive_bayes_terms(model, labels), schema)
 
 
+NAIVE_BAYES_MODEL_TERMS_SQL = """
+WITH u AS (
+  SELECT event,
+         CAST(hour(t) AS DOUBLE) AS f_hour, CAST(day(t) AS DOUBLE) AS f_day, CAST(month(t) AS DOUBLE) AS f_month,
+         CAST(dayofweek(t) + 1 AS DOUBLE) AS f_dow, CAST(visitorid AS DOUBLE) AS f_visitor, CAST(itemid AS DOUBLE) AS f_item
+  FROM (SELECT *, make_timestamp(timestamp * 1000) AS t FROM visitor_events)
+  WHERE event IS NOT NULL AND itemid IS NOT NULL),
+c AS (SELECT event, count(*) AS n_c, sum(f_hour) AS s1, sum(f_day) AS s2, sum(f_month) AS s3, sum(f_dow) AS s4,
+             sum(f_visitor) AS s5, sum(f_item) AS s6 FROM u GROUP BY event),
+t AS (SELECT sum(n_c) AS n, count(*) AS k FROM c)
+SELECT event, (n_c + 0.5) / (n + 0.5 * k) AS prior,
+       (s1 + 0.5) / (s1 + s2 + s3 + s4 + s5 + s6 + 3.0) AS w_hour,
+       (s2 + 0.5) / (s1 + s2 + s3 + s4 + s5 + s6 + 3.0) AS w_day,
+       (s3 + 0.5) / (s1 + s2 + s3 + s4 + s5 + s6 + 3.0) AS w_month,
+       (s4 + 0.5) / (s1 + s2 + s3 + s4 + s5 + s6 + 3.0) AS w_day_of_week,
+       (s5 + 0.5) / (s1 + s2 + s3 + s4 + s5 + s6 + 3.0) AS w_visitorid,
+       (s6 + 0.5) / (s1 + s2 + s3 + s4 + s5 + s6 + 3.0) AS w_itemid
+FROM c, t
+"""
+
+
 def classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of the three classifiers on one shared held-out split, next to the majority share."""
     train, test = split_events(spark, folder)

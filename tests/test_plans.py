@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_rows_equal, duck, rows
-from statframe.plans import clustering, event_log, measurements, streams
+from statframe.plans import classifiers, clustering, event_log, measurements, streams
 
 CASES = [
     (measurements.class_counts, measurements.CLASS_COUNTS_SQL),
@@ -36,6 +36,7 @@ CASES = [
     (clustering.kmeans_assign, clustering.KMEANS_ASSIGN_SQL),
     (clustering.kmeans_cost, clustering.KMEANS_COST_SQL),
     (clustering.kmeans_distance_sum, clustering.KMEANS_DISTANCE_SUM_SQL),
+    (classifiers.naive_bayes_model_terms, classifiers.NAIVE_BAYES_MODEL_TERMS_SQL),
     (streams.stream_event_counts, streams.STREAM_EVENT_COUNTS_SQL),
     (streams.stream_visitor_activity, streams.STREAM_VISITOR_ACTIVITY_SQL),
     (streams.stream_measurement_moments, streams.STREAM_MEASUREMENT_MOMENTS_SQL),
@@ -54,3 +55,67 @@ def test_report_matches_reference_sql(spark, tables_dir, job, sql):
     got = rows(job(spark, tables_dir))
     want = duck(tables_dir).execute(sql).fetchall()
     assert_rows_equal(got, want)
+
+
+def test_regression_terms_match_a_direct_least_squares_solve(spark, data_dir):
+    import numpy as np
+
+    from statframe.plans import regression
+
+    folder = f"{data_dir}/sf0.01"
+    train = duck(folder).execute(
+        """
+        SELECT sepal_length, sepal_width, petal_length, petal_width FROM flower_measurements
+        WHERE NOT (isnan(sepal_length) OR isnan(sepal_width) OR isnan(petal_length) OR isnan(petal_width))
+          AND ('0x' || substr(md5('1234:' || CAST(specimen_id AS VARCHAR)), 1, 8))::BIGINT < 0.8 * 4294967296
+        """
+    ).fetchnumpy()
+    x = np.column_stack([np.ones(len(train["sepal_length"]))] + [train[c] for c in regression.PREDICTORS])
+    solution, *_ = np.linalg.lstsq(x, train["sepal_length"], rcond=None)
+    got = {r["term"]: r["coefficient"] for r in regression.linear_regression_terms(spark, folder).collect()}
+    want = dict(zip(["intercept", *regression.PREDICTORS], solution))
+    for term, value in want.items():
+        assert got[term] == pytest.approx(value, rel=1e-6, abs=1e-9)
+
+
+def test_holdout_rows_partition_the_usable_rows(spark, data_dir):
+    from statframe.plans import regression
+
+    folder = f"{data_dir}/sf0.01"
+    train, test = regression.split(spark, folder)
+    usable = regression.usable_rows(spark, folder)
+    assert train.count() + test.count() == usable.count()
+    assert train.select("specimen_id").intersect(test.select("specimen_id")).count() == 0
+    err = regression.regression_holdout_error(spark, folder).first()
+    assert err["n"] == test.count() and err["rmse"] >= err["mae"] >= 0 and err["r2"] <= 1
+
+
+def test_kmeans_activity_laws(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from statframe.operators import cluster
+
+    folder = f"{data_dir}/sf0.01"
+    table = sorted(clustering.kmeans_activity(spark, folder).collect(), key=lambda r: r["cluster"])
+    centres = [(r["view_center"], r["purchase_center"]) for r in table]
+    assert centres == sorted(centres)
+    points = clustering._present(clustering.tables.activity_profiles(spark, folder))
+    assert sum(r["size"] for r in table) == points.count()
+    assigned = cluster.assign(points, clustering.ACTIVITY_FEATURES, centres, keep=clustering.ACTIVITY_FEATURES)
+    means = {r["cluster"]: (r["v"], r["p"]) for r in assigned.groupBy("cluster").agg(
+        F.avg("view_count_scaled").alias("v"), F.avg("purchase_count_scaled").alias("p")).collect()}
+    for i, (v, p) in enumerate(centres):
+        assert abs(means[i][0] - v) <= 1e-4 and abs(means[i][1] - p) <= 1e-4
+    cost = cluster.cost(points, clustering.ACTIVITY_FEATURES, centres).first()["wssse"]
+    assert all(r["wssse"] == pytest.approx(cost) for r in table)
+
+
+@pytest.mark.parametrize("job", [classifiers.naive_bayes_events, classifiers.random_forest_events])
+def test_classifier_report_laws(spark, data_dir, job):
+    folder = f"{data_dir}/sf0.01"
+    report = job(spark, folder).collect()
+    _, test = classifiers.split_events(spark, folder)
+    assert sum(r["support"] for r in report) == test.count()
+    assert len({r["accuracy"] for r in report}) == 1
+    for r in report:
+        assert all(0.0 <= r[c] <= 1.0 for c in ("precision", "recall", "f1", "accuracy"))
