@@ -77,3 +77,20 @@ def test_running_moments_equal_batch(spark, scratch):
     assert got["a"] == (2, 2.0, pytest.approx(1.0))
     assert got[None] == (1, 2.0, 0.0)
     assert got["b"] == (0, None, None)
+
+
+def test_stream_scoring_equals_batch_scoring(spark, scratch):
+    from statframe.operators import models
+
+    rows = [(1772409600000 + i * 3_600_000, 100 + i % 3, ["view", "addtocart", "transaction"][i % 3], 10 + i % 3, None)
+            for i in range(60)] + [(1772409600000, 5, "view", None, None)]
+    batch = spark.createDataFrame(rows, EVENT_SCHEMA)
+    model, _ = models.fit_event_classifier(batch.where(F.col("itemid").isNotNull()), "naive_bayes")
+    model.write().save(f"{scratch}/model")
+    src = f"{scratch}/events"
+    write_batches(spark, src, [rows[:30], rows[30:]])
+    keep = ["timestamp", "visitorid", "itemid", "event"]
+    jobs.run(jobs.score_stream(jobs.file_stream(spark, src, 1), f"{scratch}/model", f"{scratch}/out", f"{scratch}/ck", keep))
+    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").select(*keep, "prediction").collect())
+    expected = sorted(tuple(r) for r in models.score_events(model, batch.where(F.col("itemid").isNotNull())).select(*keep, "prediction").collect())
+    assert streamed == expected and len(streamed) == 60
