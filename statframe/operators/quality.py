@@ -22,6 +22,24 @@ SPECIES_LABELS = ["Velloria-alba", "Velloria-rubra", "Velloria-caerulea"]
 EVENT_KINDS = ["view", "addtocart", "transaction"]
 
 
+def canonical_label(col: Column, labels: Sequence[str]) -> Column:
+    """The label a stored spelling stands for, or NULL when it matches none.
+
+    Leading and trailing white space (tabs included) is dropped and inner runs
+    of blanks and hyphens become one hyphen; the result is then compared
+    with each label under Spark's accent- and case-insensitive Unicode
+    collation, so 'VELLORIA ALBA', 'velloria-albá ' and 'Velloria-cærulea'
+    find their labels. Free text finds none.
+    """
+    tidy = F.regexp_replace(F.regexp_replace(col, r"^\s+|\s+$", ""), r"[\s\-]+", "-")
+    folded = F.collate(tidy, "UNICODE_CI_AI")
+    expr = None
+    for label in labels:
+        cond = folded == F.lit(label)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
 def first_reason(rules: Sequence[tuple[str, Column]]) -> Column:
     """The name of the first rule whose condition is true, else NULL."""
     expr = None

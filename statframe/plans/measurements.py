@@ -258,6 +258,20 @@ LEFT JOIN r USING (column_name) LEFT JOIN u USING (column_name)
 """
 
 
+def species_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored species spelling with its row count and the label it stands for.
+
+    ``species, canonical, n``: canonical is one of the three labels when the
+    spelling differs from it only in case, accents, surrounding white space
+    or blanks for the hyphen, else NULL (free text, NULL species). Rows are
+    counted per stored spelling first, so only the distinct spellings are
+    compared with the labels.
+    """
+    counts = describe.group_count(_m(spark, folder, SPECIES), SPECIES)
+    canonical = quality.canonical_label(F.col("species"), quality.SPECIES_LABELS)
+    return counts.select("species", canonical.alias("canonical"), "n")
+
+
 # ---------------------------------------------------------------- per species
 
 

@@ -117,3 +117,13 @@ def test_accuracy_of_empty_table_is_null(spark):
     empty = scored(spark).where(F.lit(False))
     r = metrics.accuracy(empty).first()
     assert r["n"] == 0 and r["accuracy"] is None
+
+
+def test_canonical_label_folds_case_accents_and_blanks(spark):
+    # Made-up spellings of the labels, plus free text and NULL.
+    spellings = ["Velloria-alba", "VELLORIA ALBA", " velloria-albá ", "Velloria-caerulea\t", "Velloria-cærulea",
+                 "Velloria  rubra", "velloria--rubra", "Velloria-albas", "collector notes pending", None]
+    df = spark.createDataFrame([(s,) for s in spellings], "species string")
+    got = [r["c"] for r in df.select(quality.canonical_label(F.col("species"), quality.SPECIES_LABELS).alias("c")).collect()]
+    assert got == ["Velloria-alba", "Velloria-alba", "Velloria-alba", "Velloria-caerulea", "Velloria-caerulea",
+                   "Velloria-rubra", "Velloria-rubra", None, None, None]
