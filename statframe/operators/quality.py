@@ -40,6 +40,22 @@ def canonical_label(col: Column, labels: Sequence[str]) -> Column:
     return expr
 
 
+def canonical_kind(col: Column, kinds: Sequence[str]) -> Column:
+    """The event kind a stored spelling stands for, or NULL when it matches none.
+
+    White space, underscores and hyphens are dropped and case is folded, so
+    ' VIEW', 'AddToCart' and 'add_to_cart' find their kinds; a plural
+    ('Views') also counts as its kind.
+    """
+    folded = F.lower(F.regexp_replace(col, r"[\s_\-]+", ""))
+    expr = None
+    for kind in kinds:
+        key = kind.lower()
+        cond = (folded == F.lit(key)) | (folded == F.lit(key + "s"))
+        expr = F.when(cond, F.lit(kind)) if expr is None else expr.when(cond, F.lit(kind))
+    return expr
+
+
 def first_reason(rules: Sequence[tuple[str, Column]]) -> Column:
     """The name of the first rule whose condition is true, else NULL."""
     expr = None

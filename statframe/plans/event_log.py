@@ -7,6 +7,7 @@ stored, so spelling variants count only where a report says so.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statframe.operators import events, quality
 from statframe.sources import tables, workspace
@@ -87,6 +88,30 @@ FROM visitor_events GROUP BY visitorid
 """
 
 
+def event_kind_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored event spelling with its row count and the kind it stands for.
+
+    ``event, canonical, n``: canonical is view, addtocart or transaction when
+    the spelling differs only in case, separators or a plural, else NULL.
+    Rows are counted per stored spelling first (map-side, so the crawler's
+    flood of views costs one partial row per task), and only the distinct
+    spellings are mapped.
+    """
+    counts = tables.visitor_events(spark, folder, ["event"]).groupBy("event").count().withColumnRenamed("count", "n")
+    return counts.select("event", quality.canonical_kind(F.col("event"), quality.EVENT_KINDS).alias("canonical"), "n")
+
+
+EVENT_KIND_VARIANTS_SQL = """
+SELECT event,
+       CASE WHEN k IN ('view', 'views') THEN 'view'
+            WHEN k IN ('addtocart', 'addtocarts') THEN 'addtocart'
+            WHEN k IN ('transaction', 'transactions') THEN 'transaction' END AS canonical,
+       n
+FROM (SELECT event, lower(regexp_replace(event, '[\\s_\\-]+', '', 'g')) AS k, count(*) AS n
+      FROM visitor_events GROUP BY event)
+"""
+
+
 def event_log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Event rows failing validation, with the first failing reason.
 
