@@ -94,3 +94,15 @@ def test_stream_scoring_equals_batch_scoring(spark, scratch):
     streamed = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").select(*keep, "prediction").collect())
     expected = sorted(tuple(r) for r in models.score_events(model, batch.where(F.col("itemid").isNotNull())).select(*keep, "prediction").collect())
     assert streamed == expected and len(streamed) == 60
+
+
+def test_upsert_survives_a_restart(spark, scratch):
+    src = f"{scratch}/events"
+    write_batches(spark, src, [BATCH_1])
+    jobs.run(jobs.upsert_visitor_activity(jobs.file_stream(spark, src, 1), f"{scratch}/updates", f"{scratch}/ck"))
+    write_batches(spark, src, [BATCH_2])
+    # Started again on the same checkpoint: only the new file is read, totals keep counting.
+    jobs.run(jobs.upsert_visitor_activity(jobs.file_stream(spark, src, 1), f"{scratch}/updates", f"{scratch}/ck"))
+    table = jobs.read_upserted(spark, f"{scratch}/updates", "visitorid", ["view_count", "purchase_count"])
+    got = {r["visitorid"]: (r["view_count"], r["purchase_count"]) for r in table.collect()}
+    assert got == {1: (2, 0), 2: (0, 2), 3: (1, 0)}
