@@ -23,7 +23,7 @@ SEED = 24
 MAX_ITER = 10000
 CENTRE_NAMES = ["view_center", "purchase_center"]
 
-# The reference centres of the assignment and cost reports, numbered 0, 1, 2,
+# The fixed centres of the assignment and cost reports, numbered 0, 1, 2,
 # as (view_count_scaled, purchase_count_scaled).
 GIVEN_CENTRES = [(0.1, 0.05), (0.5, 0.25), (0.8, 0.7)]
 
