@@ -102,19 +102,41 @@ def running_moments(rows: DataFrame, measures: Sequence[str], group: str, table:
     return snapshot_aggregate(agg, table, checkpoint)
 
 
-def hourly_event_counts(events: DataFrame, table: str, checkpoint: str, time_col: str = "timestamp") -> StreamingQuery:
-    """Rows per (hour window of event time, event value), rewritten after each batch.
-
-    Late rows of any age are counted, including rows three days late and
-    rows whose epoch is in seconds (they land in 1970 windows): no
-    watermark drops them. The state holds one counter per hour and event
-    value, so it grows with the time span covered, not with the row count.
+def hourly_event_counts(events: DataFrame, table: str, checkpoint: str, time_col: str = "timestamp",
+                        watermark: str | None = None) -> StreamingQuery:
+    """Rows per (hour window of event time, event value), kept current after each batch.
+
+    Without ``watermark`` (the default) late rows of any age are counted,
+    including rows days late and rows whose epoch is in seconds (they land
+    in 1970 windows); the state holds one counter per hour and event value,
+    so it grows with the time span covered, not with the row count, and
+    the full result replaces ``table`` after each batch.
+
+    With ``watermark`` (for example ``"72 hours"``) rows later than that
+    behind the latest event time seen are dropped, the state of closed
+    hours is released, and each batch upserts only its changed windows
+    under ``table/batch_id=<id>``; read the result with
+    ``read_upserted(spark, table, ["window_start", "event"], ["n"])``. This
+    is the form for a stream that runs without end.
     """
     event_time = epoch_to_timestamp_column(q(time_col), "ms")
-    agg = events.groupBy(F.window(event_time, "1 hour").start.alias("window_start"), F.col("event")).agg(
-        F.count(F.lit(1)).alias("n")
+    timed = events.withColumn("_event_time", event_time)
+    if watermark:
+        timed = timed.withWatermark("_event_time", watermark)
+    # Grouping by the window struct keeps the watermark attached to the key,
+    # which is what lets Spark drop too-late rows and release closed hours.
+    agg = (
+        timed.groupBy(F.window("_event_time", "1 hour").alias("window"), F.col("event"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("window.start").alias("window_start"), "event", "n")
     )
-    return snapshot_aggregate(agg, table, checkpoint)
+    if not watermark:
+        return snapshot_aggregate(agg, table, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    return _start(agg, checkpoint, "update", write)
 
 
 # ---------------------------------------------------------------- keyed upsert
@@ -140,11 +162,12 @@ def upsert_visitor_activity(events: DataFrame, updates: str, checkpoint: str, us
     return _start(agg, checkpoint, "update", write)
 
 
-def read_upserted(spark: SparkSession, updates: str, key: str, values: Sequence[str]) -> DataFrame:
+def read_upserted(spark: SparkSession, updates: str, key: str | Sequence[str], values: Sequence[str]) -> DataFrame:
     """The keyed table: for each key, the values from its latest batch."""
+    keys = [key] if isinstance(key, str) else list(key)
     log = spark.read.parquet(updates)
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(key, *[F.col(f"v.{v}").alias(v) for v in values])
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
 # ---------------------------------------------------------------- append-only outputs

@@ -106,3 +106,17 @@ def test_upsert_survives_a_restart(spark, scratch):
     table = jobs.read_upserted(spark, f"{scratch}/updates", "visitorid", ["view_count", "purchase_count"])
     got = {r["visitorid"]: (r["view_count"], r["purchase_count"]) for r in table.collect()}
     assert got == {1: (2, 0), 2: (0, 2), 3: (1, 0)}
+
+
+def test_hourly_counts_with_a_watermark_drop_only_too_late_rows(spark, scratch):
+    src = f"{scratch}/events"
+    for batch in (BATCH_1, BATCH_2):
+        write_batches(spark, src, [batch])
+        stream = jobs.file_stream(spark, src, 1)
+        jobs.run(jobs.hourly_event_counts(stream, f"{scratch}/hourly", f"{scratch}/ck", watermark="72 hours"))
+    got = jobs.read_upserted(spark, f"{scratch}/hourly", ["window_start", "event"], ["n"])
+    # After the first file the watermark is its latest time minus 72 hours. In the
+    # second file the row 75 hours late and the epoch-seconds row (1970) fall
+    # behind it and are dropped; the rows on time are counted.
+    assert got.agg(F.sum("n")).first()[0] == len(all_rows()) - 2
+    assert got.where(F.year("window_start") == 1970).count() == 0
