@@ -18,7 +18,8 @@ def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predict
     return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"))
 
 
-def _cells(scored: DataFrame, label: str, prediction: str) -> DataFrame:
+def cell_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``label, prediction, n`` for the (label, prediction) pairs that occur."""
     return scored.groupBy(F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -26,22 +27,16 @@ def _cells(scored: DataFrame, label: str, prediction: str) -> DataFrame:
 
 def _classes(cells: DataFrame) -> DataFrame:
     """The union of true and predicted classes, one row each."""
-    return (
-        cells.select(F.col("label").alias("cls"))
-        .union(cells.select(F.col("prediction").alias("cls")))
-        .where(F.col("cls").isNotNull())
-        .distinct()
-    )
+    both = cells.select(F.explode(F.array(F.col("label"), F.col("prediction"))).alias("cls"))
+    return both.where(F.col("cls").isNotNull()).distinct()
 
 
-def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """``label, prediction, n`` for every ordered pair of classes, absent pairs as 0.
+def confusion_from_counts(cells: DataFrame) -> DataFrame:
+    """Zero-filled ``label, prediction, n`` over every ordered pair of classes.
 
-    Classes are the union of labels and predictions. The grid is built from
-    the class list alone (classes squared rows) and left-joined to the cell
-    counts, so the scored rows are aggregated exactly once.
+    The grid is built from the class list alone (classes squared rows) and
+    left-joined to the cell counts.
     """
-    cells = _cells(scored, label, prediction)
     classes = _classes(cells).agg(F.sort_array(F.collect_list("cls")).alias("cs"))
     grid = classes.select(F.explode("cs").alias("label"), F.col("cs")).select(
         "label", F.explode("cs").alias("prediction")
@@ -51,6 +46,15 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
     )
 
 
+def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``label, prediction, n`` for every ordered pair of classes, absent pairs as 0.
+
+    Classes are the union of labels and predictions; the scored rows are
+    aggregated exactly once, into the cell counts.
+    """
+    return confusion_from_counts(cell_counts(scored, label, prediction))
+
+
 def metrics_from_counts(cells: DataFrame) -> DataFrame:
     """``label, support, precision, recall, f1`` from ``label, prediction, n`` cell counts.
 
@@ -92,7 +96,7 @@ def accuracy_from_counts(cells: DataFrame) -> DataFrame:
 
 def class_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """``label, support, precision, recall, f1`` for every class of the union."""
-    return metrics_from_counts(_cells(scored, label, prediction))
+    return metrics_from_counts(cell_counts(scored, label, prediction))
 
 
 def class_report_from_counts(cells: DataFrame) -> DataFrame:
@@ -103,4 +107,4 @@ def class_report_from_counts(cells: DataFrame) -> DataFrame:
 
 def class_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """:func:`class_metrics` plus the overall ``accuracy`` repeated on every row."""
-    return class_report_from_counts(_cells(scored, label, prediction))
+    return class_report_from_counts(cell_counts(scored, label, prediction))

@@ -36,11 +36,13 @@ def train_and_evaluate(spark: SparkSession, folder: str, kind: str, job: str) ->
     model, _ = models.fit_event_classifier(train, kind, seed=SEED)
     base = workspace.run_folder(spark, job)
     model.write().save(f"{base}/{workspace.timestamped_name(kind)}")
-    # The test rows are scored once: the confusion counts are the report's
-    # record of the predictions, and every metric is derived from them.
+    # The test rows are scored once, into stored cell counts; the confusion
+    # report and every metric are derived from those few rows.
     scored = models.evaluate_split(model, test)
-    metrics.confusion_matrix(scored).write.parquet(f"{base}/confusion_matrix")
-    return metrics.class_report_from_counts(spark.read.parquet(f"{base}/confusion_matrix"))
+    metrics.cell_counts(scored).write.parquet(f"{base}/cell_counts")
+    cells = spark.read.parquet(f"{base}/cell_counts")
+    metrics.confusion_from_counts(cells).write.parquet(f"{base}/confusion_matrix")
+    return metrics.class_report_from_counts(cells)
 
 
 def naive_bayes_events(spark: SparkSession, folder: str) -> DataFrame:

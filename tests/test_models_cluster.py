@@ -130,8 +130,10 @@ def test_linear_margin_stage_matches_one_vs_rest(spark):
     ovr = OneVsRest(classifier=LinearSVC(featuresCol="scaled", labelCol="label_index", maxIter=5, regParam=0.01),
                     featuresCol="scaled", labelCol="label_index").fit(scaled)
     expected = [r["prediction"] for r in ovr.transform(scaled).orderBy("timestamp").collect()]
-    stage = models.linear_margin_stage(ovr, scaler, feats)
-    got = [r["prediction"] for r in stage.transform(df).orderBy("timestamp").collect()]
+    from pyspark.ml import PipelineModel
+
+    stages = PipelineModel(stages=models.linear_margin_stages(ovr, scaler, feats))
+    got = [r["prediction"] for r in stages.transform(df).orderBy("timestamp").collect()]
     assert got == expected
 
 
