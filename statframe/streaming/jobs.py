@@ -9,7 +9,8 @@ micro-batch without duplicating anything:
 * appended rows go to one folder per batch id, overwritten when a batch is
   replayed, or to Spark's exactly-once file sink;
 * the keyed visitor table is upserted by appending each batch's new totals
-  and reading the latest total per key.
+  and reading the latest total per key; :func:`compact_upserts` writes
+  snapshots so reads stay bounded on a stream that runs without end.
 
 Sources are files: a table path is streamed file by file in modification
 order (``max_files_per_trigger`` bounds a micro-batch). ``run`` drives a query
@@ -22,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -162,14 +164,66 @@ def upsert_visitor_activity(events: DataFrame, updates: str, checkpoint: str, us
     return _start(agg, checkpoint, "update", write)
 
 
-def read_upserted(spark: SparkSession, updates: str, key: str | Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The keyed table: for each key, the values from its latest batch."""
-    keys = [key] if isinstance(key, str) else list(key)
-    log = spark.read.parquet(updates)
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """The last batch covered by the newest snapshot, or None when there is none."""
+    try:
+        row = spark.read.parquet(snapshots).agg(F.max("through").alias("t")).first()
+    except AnalysisException:
+        return None
+    return None if row["t"] is None else int(row["t"])
+
+
+def _combined_log(spark: SparkSession, updates: str, keys: list[str], values: Sequence[str],
+                  snapshots: str | None, upto: int | None = None) -> DataFrame:
+    """Update rows (and the newest snapshot, as one more batch) with their batch ids."""
+    log = spark.read.parquet(updates).select(*keys, *values, "batch_id")
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= F.lit(upto))
+    through = _latest_snapshot(spark, snapshots) if snapshots is not None else None
+    if through is None:
+        return log
+    snap = spark.read.parquet(snapshots).where(F.col("through") == F.lit(through))
+    snap = snap.select(*keys, *values, F.col("through").alias("batch_id"))
+    return log.where(F.col("batch_id") > F.lit(through)).unionByName(snap)
+
+
+def read_upserted(spark: SparkSession, updates: str, key: str | Sequence[str], values: Sequence[str],
+                  snapshots: str | None = None) -> DataFrame:
+    """The keyed table: for each key, the values from its latest batch.
+
+    With ``snapshots`` (written by :func:`compact_upserts`) the newest
+    snapshot is read with only the update batches after it; both filters are
+    on partition columns, so older folders are pruned before reading.
+    """
+    keys = _keys(key)
+    log = _combined_log(spark, updates, keys, values, snapshots)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
+def compact_upserts(spark: SparkSession, updates: str, snapshots: str, key: str | Sequence[str],
+                    values: Sequence[str]) -> int:
+    """Write the keyed table as it stands as a new snapshot; return the last batch it covers.
+
+    Each snapshot goes to its own ``through=<batch>`` folder: a stopped
+    compaction leaves the previous snapshot in force, readers never see a
+    half-written one, and nothing is deleted.
+    """
+    keys = _keys(key)
+    last = spark.read.parquet(updates).agg(F.max("batch_id").alias("t")).first()["t"]
+    if last is None:
+        raise ValueError(f"no update batches under {updates}")
+    log = _combined_log(spark, updates, keys, values, snapshots, upto=int(last))
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    table = latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    table.write.mode("overwrite").parquet(f"{snapshots}/through={int(last)}")
+    return int(last)
+
+
 # ---------------------------------------------------------------- append-only outputs
 
 

@@ -120,3 +120,18 @@ def test_hourly_counts_with_a_watermark_drop_only_too_late_rows(spark, scratch):
     # behind it and are dropped; the rows on time are counted.
     assert got.agg(F.sum("n")).first()[0] == len(all_rows()) - 2
     assert got.where(F.year("window_start") == 1970).count() == 0
+
+
+def test_compacted_upserts_read_the_same_table(spark, scratch):
+    src = f"{scratch}/events"
+    write_batches(spark, src, [BATCH_1])
+    jobs.run(jobs.upsert_visitor_activity(jobs.file_stream(spark, src, 1), f"{scratch}/updates", f"{scratch}/ck"))
+    through = jobs.compact_upserts(spark, f"{scratch}/updates", f"{scratch}/snapshots", "visitorid", ["view_count", "purchase_count"])
+    write_batches(spark, src, [BATCH_2])
+    jobs.run(jobs.upsert_visitor_activity(jobs.file_stream(spark, src, 1), f"{scratch}/updates", f"{scratch}/ck"))
+    values = ["view_count", "purchase_count"]
+    plain = jobs.read_upserted(spark, f"{scratch}/updates", "visitorid", values)
+    compacted = jobs.read_upserted(spark, f"{scratch}/updates", "visitorid", values, f"{scratch}/snapshots")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, compacted.collect()))
+    assert {r["visitorid"]: (r["view_count"], r["purchase_count"]) for r in compacted.collect()} == {1: (2, 0), 2: (0, 2), 3: (1, 0)}
+    assert jobs.compact_upserts(spark, f"{scratch}/updates", f"{scratch}/snapshots", "visitorid", values) > through
