@@ -44,8 +44,21 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    # A glob lets the file source take a single file as well as a folder.
-    return reader.parquet(path.rstrip("/") + "*")
+    return reader.parquet(_exact_glob(path))
+
+
+def _exact_glob(path: str) -> str:
+    """A glob that matches exactly ``path``, so the file source accepts a single file too.
+
+    The file source wants a folder or a glob; bracketing the last character
+    (``events.parque[t]``) is a glob that matches only that name, unlike a
+    trailing ``*`` that would also pick up siblings such as ``events_old``.
+    """
+    path = path.rstrip("/")
+    last = path[-1]
+    if last in "[]{}*?\\":
+        return path
+    return f"{path[:-1]}[{last}]"
 
 
 def run(query: StreamingQuery) -> StreamingQuery:

@@ -135,3 +135,10 @@ def test_compacted_upserts_read_the_same_table(spark, scratch):
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, compacted.collect()))
     assert {r["visitorid"]: (r["view_count"], r["purchase_count"]) for r in compacted.collect()} == {1: (2, 0), 2: (0, 2), 3: (1, 0)}
     assert jobs.compact_upserts(spark, f"{scratch}/updates", f"{scratch}/snapshots", "visitorid", values) > through
+
+
+def test_file_stream_reads_only_the_named_folder(spark, scratch):
+    write_batches(spark, f"{scratch}/events", [BATCH_1])
+    write_batches(spark, f"{scratch}/events_old", [BATCH_2])
+    jobs.run(jobs.running_event_counts(jobs.file_stream(spark, f"{scratch}/events"), f"{scratch}/counts", f"{scratch}/ck"))
+    assert spark.read.parquet(f"{scratch}/counts").agg(F.sum("n")).first()[0] == len(BATCH_1)
