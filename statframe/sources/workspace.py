@@ -2,12 +2,14 @@
 
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor and any restarted driver can see
-it. A job never falls back to a machine-local temporary folder; when the
-setting is missing the caller has to provide it (tests set one).
+it. Without that setting a job on a cluster refuses to run. In local mode, where
+all of Spark is one process, it gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import time
 import uuid
 
@@ -19,6 +21,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spark-jobs-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure it to a folder that "
@@ -27,12 +32,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, named by start time and a random suffix."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
