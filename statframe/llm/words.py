@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 """Text bytes handled together; bounds the memory of the arrays below."""
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -67,13 +67,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tupl
             row = after
 
 
-def find_words(values: np.ndarray, offsets: np.ndarray) -> Words:
-    """Runs of non-zero ``values`` within each text."""
+def find_words(values: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Runs of non-zero ``values`` within each text; a run is also cut before each place in ``cuts``."""
     inside = values != 0
     before, after = np.empty_like(inside), np.empty_like(inside)
     before[:1], after[-1:] = False, False
     before[1:], after[:-1] = inside[:-1], inside[1:]
     edges = offsets[(offsets > 0) & (offsets < len(values))]
+    if cuts is not None:
+        edges = np.concatenate([edges, cuts])
     before[edges] = False
     after[edges - 1] = False
     start = np.flatnonzero(inside & ~before)
