@@ -25,46 +25,75 @@ from statframe.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 """Words whose tokens a Python worker remembers before it starts anew."""
 SPREAD = 32
 """Parts in which the documents of one length are numbered."""
 
 _BREAKS = byte_table(b" \n")
+_SIDES = np.array([1 if chr(c).isalnum() else 2 if 32 < c < 127 and chr(c) not in "'|" else 0 for c in range(128)] + [0] * 128, np.uint8)
+"""1 for letters and digits, 2 for the marks that never join them in one token."""
 
 
 @cache
 def _tokenizer(path: str):
+    """The tokenizer, and for each of its tokens whether it ends a word."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(path)
+    names = tokenizer.get_vocab(with_added_tokens=True)
+    ends = np.zeros(max(names.values()) + 1, bool)
+    ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
+    return tokenizer, ends
 
 
-_known: dict[tuple[str, int], bytes] = {}
+@cache
+def _known_words(path: str) -> dict[int, bytes]:
+    """Token ids of the words that this Python worker has met, by their hash."""
+    return {}
+
 
+def _encode(path: str, words: list[str]) -> list[bytes]:
+    """Token ids of each word as bytes.
 
-def _word_tokens(path: str, hashes: list[int], texts) -> list[bytes]:
-    """Token ids of each word as bytes; ``texts(i)`` gives the text of word ``i`` if it is new."""
-    if len(_known) > CACHED_WORDS:
-        _known.clear()
-    new = [i for i, h in enumerate(hashes) if (path, h) not in _known]
-    for i, found in zip(new, _tokenizer(path).encode_batch_fast([texts(i) for i in new], add_special_tokens=False)):
-        _known[path, hashes[i]] = np.array(found.ids, "<u4").tobytes()
-    return [_known[path, h] for h in hashes]
+    Words of letters alone are encoded in one go and told apart by the tokens
+    that end a word. Should their number differ, each is encoded by itself.
+    """
+    tokenizer, ends = _tokenizer(path)
+    plain = [i for i, word in enumerate(words) if word.isalpha()]
+    found: list[bytes] = [b""] * len(words)
+    ids = np.array(tokenizer.encode(" ".join(words[i] for i in plain), add_special_tokens=False).ids, "<u4")
+    after = np.flatnonzero(ends[ids]) + 1
+    rest = range(len(words))
+    if len(after) == len(plain):
+        raw, places = ids.tobytes(), [0, *(4 * after).tolist()]
+        for i, a, b in zip(plain, places, places[1:]):
+            found[i] = raw[a:b]
+        rest = sorted(set(rest).difference(plain))
+    for i, one in zip(rest, tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+        found[i] = np.array(one.ids, "<u4").tobytes()
+    return found
 
 
 def token_ids(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts laid end to end, each closed by ``END_OF_TEXT``, and where each text's begin.
 
-    For tokenizers whose tokens never cross a blank or line break and that
-    ignore the case of A-Z: each distinct word is tokenised once.
+    For tokenizers that ignore the case of A-Z and whose tokens neither cross a
+    blank or line break nor join letters and marks: each distinct word is
+    tokenised once.
     """
-    values = _BREAKS[data]
-    words = find_words(values, offsets)
-    hashes, first, which = np.unique(hash_words(values, words), return_index=True, return_inverse=True)
-    start, end, raw = words.start[first].tolist(), words.end[first].tolist(), data.tobytes()
-    pieces = _word_tokens(path, hashes.tolist(), lambda i: raw[start[i] : end[i]].decode("utf-8", "replace"))
-    pieces.append(np.array([END_OF_TEXT], "<u4").tobytes())
+    sides = _SIDES[data]
+    words = find_words(_BREAKS[data], offsets, np.flatnonzero(sides[1:] * sides[:-1] == 2) + 1)
+    hashes, first, which = np.unique(hash_words(_BREAKS[data], words), return_index=True, return_inverse=True)
+    hashes = hashes.tolist()
+    known = _known_words(path)
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    new = [i for i, h in enumerate(hashes) if h not in known]
+    raw = data.tobytes()
+    texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())] if new else []
+    known.update(zip((hashes[i] for i in new), _encode(path, texts)))
+    pieces = [*map(known.__getitem__, hashes), np.array([END_OF_TEXT], "<u4").tobytes()]
     pool = np.frombuffer(b"".join(pieces), "<u4")
     size = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
     which = np.insert(which, words.first[1:], len(pieces) - 1)
