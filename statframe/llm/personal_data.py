@@ -175,10 +175,13 @@ class SkipChainField:
 
 
 def learn(docs: DataFrame, text: str = "text") -> SkipChainField:
-    """Fit the field to at most ``SAMPLE_ROWS`` documents that hold digits or @ signs, picked by a hash of the text."""
+    """Fit the field to at most ``SAMPLE_ROWS`` different texts that hold digits or @ signs, picked by a hash of the text."""
     body = F.col(text).cast("string")
-    rows = (docs.select(body.alias("body")).where(F.col("body").rlike("[0-9@]") & (F.length("body") <= SAMPLE_CHARS))
-            .orderBy(F.xxhash64("body"), "body").limit(SAMPLE_ROWS).collect())
+    marked = (docs.select(body.alias("body")).where(F.col("body").rlike("[0-9@]") & (F.length("body") <= SAMPLE_CHARS))
+              .withColumn("draw", F.xxhash64("body")))
+    # Only hashes travel until the last one sampled is known.
+    draws = [r["draw"] for r in marked.select("draw").distinct().orderBy("draw").limit(SAMPLE_ROWS).collect()]
+    rows = marked.where(F.col("draw") <= draws[-1]).dropDuplicates(["draw"]).orderBy("draw").collect() if draws else []
     texts = [r["body"] for r in rows]
     return SkipChainField(Graph(texts, [pattern_spans(t) for t in texts]))
 
