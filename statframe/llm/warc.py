@@ -113,7 +113,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
 def _inflate(file, data: bytes, at: int, start: int, where: str) -> tuple[bytes, int] | None:
     """The gzip member at ``data[at:]`` and its length, read on past the data if need be; None if no record starts there."""
-    view, unzip, parts, used = memoryview(data), zlib.decompressobj(wbits=31), [], 0
+    view, unzip, parts, used, sure = memoryview(data), zlib.decompressobj(wbits=31), [], 0, False
     while not unzip.eof:
         chunk = view[at + used : at + used + 65536] or file.read_at(65536, start + at + used)
         if not len(chunk):
@@ -121,12 +121,15 @@ def _inflate(file, data: bytes, at: int, start: int, where: str) -> tuple[bytes,
         try:
             parts.append(unzip.decompress(chunk))
         except zlib.error:
-            if used:
+            if sure:
                 raise
             return None
-        if not used and not parts[0].startswith(b"WARC/"):
-            return None
         used += len(chunk)
+        head = b"" if sure else b"".join(parts)[:5]
+        if not sure and (unzip.eof or len(head) == 5):
+            if head != b"WARC/":
+                return None
+            sure = True
     return b"".join(parts), used - len(unzip.unused_data)
 
 
