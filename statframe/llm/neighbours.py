@@ -24,7 +24,7 @@ CONFIDENCE = 0.98
 """Chance with which a vector as near as the last one kept must already have been seen."""
 LEAF = 64
 """Vectors in a leaf of the tree."""
-STEP = 8
+STEP = 32
 """Leaves verified between two stopping tests."""
 BLOCK_VECTORS = 10_000
 BLOCK_QUERIES = 5_000
