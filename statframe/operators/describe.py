@@ -373,14 +373,15 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
     to [-1, 1]; NULL when either variance is 0 or no row remains. All pairs
     come from one aggregation.
     """
-    complete = df.where(F.lit(True) if not cols else _all_present(cols))
-    xs = [q(c).cast("double") for c in cols]
+    # The test stands inside the aggregates, so groups without complete rows stay.
+    complete = _all_present(cols) if cols else F.lit(True)
+    xs = [F.when(complete, q(c).cast("double")) for c in cols]
     aggs = []
     for i in range(len(cols)):
         aggs.append(F.var_pop(xs[i]).alias(f"v{i}"))
         for j in range(i + 1, len(cols)):
             aggs.append(F.covar_pop(xs[i], xs[j]).alias(f"c{i}_{j}"))
-    wide = _grouped(complete, by).agg(*aggs)
+    wide = _grouped(df, by).agg(*aggs)
     entries = []
     for i, cx in enumerate(cols):
         for j, cy in enumerate(cols):

@@ -63,14 +63,14 @@ def metrics_from_counts(cells: DataFrame) -> DataFrame:
     precision = tp / predicted, recall = tp / support, f1 their harmonic
     mean; a zero denominator gives 0.
     """
-    support = cells.groupBy("label").agg(F.sum("n").alias("support"))
-    predicted = cells.groupBy(F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
-    tp = cells.where(F.col("label") == F.col("prediction")).groupBy("label").agg(F.sum("n").alias("tp"))
-    classes = _classes(cells).withColumnRenamed("cls", "label")
-    joined = classes.join(support, "label", "left").join(predicted, "label", "left").join(tp, "label", "left")
-    s = F.coalesce(F.col("support"), F.lit(0))
-    p_n = F.coalesce(F.col("predicted"), F.lit(0))
-    t = F.coalesce(F.col("tp"), F.lit(0)).cast("double")
+    right = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0))
+    zero = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("label").alias("cls"), F.col("n").cast("bigint").alias("support"), zero.alias("predicted"), right.cast("bigint").alias("tp")),
+        F.struct(F.col("prediction").alias("cls"), zero.alias("support"), F.col("n").cast("bigint").alias("predicted"), zero.alias("tp")),
+    )
+    joined = cells.select(F.inline(sides)).where("cls is not null").groupBy(F.col("cls").alias("label")).agg(*(F.sum(c).alias(c) for c in ("support", "predicted", "tp")))
+    s, p_n, t = F.col("support"), F.col("predicted"), F.col("tp").cast("double")
     precision = F.when(p_n > 0, t / p_n).otherwise(F.lit(0.0))
     recall = F.when(s > 0, t / s).otherwise(F.lit(0.0))
     out = joined.select(
@@ -103,8 +103,3 @@ def class_report_from_counts(cells: DataFrame) -> DataFrame:
     """:func:`metrics_from_counts` plus the overall ``accuracy`` on every row."""
     acc = accuracy_from_counts(cells).select("accuracy").scalar()
     return metrics_from_counts(cells).withColumn("accuracy", acc)
-
-
-def class_report(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """:func:`class_metrics` plus the overall ``accuracy`` repeated on every row."""
-    return class_report_from_counts(cell_counts(scored, label, prediction))

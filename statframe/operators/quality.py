@@ -115,12 +115,6 @@ def quarantine(df: DataFrame, rules) -> DataFrame:
     return with_reason(df, rules).where(F.col("reason").isNotNull())
 
 
-def split_clean(df: DataFrame, rules) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, failing rows with reason) from one rule set."""
-    tagged = with_reason(df, rules)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
-
-
 def write_clean_and_quarantine(df: DataFrame, rules, clean_path: str, quarantine_path: str) -> tuple[str, str]:
     """Write passing rows and failing rows (with reason) as two Parquet tables.
 

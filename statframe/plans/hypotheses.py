@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.calendar import time_feature_columns
-from statframe.operators import inference
+from statframe.operators import inference, quality
 from statframe.sources import tables
 from statframe.sources.tables import MEASURES
 
@@ -64,7 +64,8 @@ def z_test_species(spark: SparkSession, folder: str) -> DataFrame:
     return inference.z_test(df, "sepal_length", "species", GROUP_A, GROUP_B, sigma=1.0, alpha=ALPHA)
 
 
-def pairwise_species_t_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Pooled t-tests of every measure between every pair of species labels."""
+def known_species_t_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled t-tests of every measure between each pair of the three species, all spellings of a label counted."""
     df = tables.measurements(spark, folder, [*MEASURES, "species"])
-    return inference.pairwise_t_tests(df, MEASURES, "species", ALPHA)
+    known = df.withColumn("species", quality.canonical_label(F.col("species"), quality.SPECIES_LABELS)).where(F.col("species").isNotNull())
+    return inference.pairwise_t_tests(known, MEASURES, "species", ALPHA)

@@ -181,10 +181,15 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _published(snapshots: str) -> str:
+    """The table of finished snapshots; a snapshot is entered after all of it is written."""
+    return f"{snapshots.rstrip('/')}.published"
+
+
 def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
     """The last batch covered by the newest snapshot, or None when there is none."""
     try:
-        row = spark.read.parquet(snapshots).agg(F.max("through").alias("t")).first()
+        row = spark.read.parquet(_published(snapshots)).agg(F.max("through").alias("t")).first()
     except AnalysisException:
         return None
     return None if row["t"] is None else int(row["t"])
@@ -222,9 +227,9 @@ def compact_upserts(spark: SparkSession, updates: str, snapshots: str, key: str
                     values: Sequence[str]) -> int:
     """Write the keyed table as it stands as a new snapshot; return the last batch it covers.
 
-    Each snapshot goes to its own ``through=<batch>`` folder: a stopped
-    compaction leaves the previous snapshot in force, readers never see a
-    half-written one, and nothing is deleted.
+    Each snapshot goes to its own ``through=<batch>`` folder and is published
+    when it is complete: a stopped compaction leaves the previous snapshot in
+    force, readers never see a half-written one, and nothing is deleted.
     """
     keys = _keys(key)
     last = spark.read.parquet(updates).agg(F.max("batch_id").alias("t")).first()["t"]
@@ -234,6 +239,7 @@ def compact_upserts(spark: SparkSession, updates: str, snapshots: str, key: str
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     table = latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
     table.write.mode("overwrite").parquet(f"{snapshots}/through={int(last)}")
+    spark.range(1).select(F.lit(int(last)).alias("through")).write.mode("append").parquet(_published(snapshots))
     return int(last)
 
 

@@ -166,3 +166,9 @@ def test_middle_ranks_outside_the_bracket_give_null(spark):
     got = {r["column_name"]: (r["_v1"], r["_v2"]) for r in describe._pick_middle(counts, ["column_name"]).collect()}
     assert got["x"] == (None, None)
     assert got["y"] == (7.0, 8.0)
+
+
+def test_correlation_keeps_groups_without_complete_rows(spark):
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("a", 2.0, 4.5), ("b", None, 1.0)], "g string, x double, y double")
+    found = describe.correlation_matrix(df, ["x", "y"], by=["g"]).collect()
+    assert len(found) == 8 and all(r["r"] is None for r in found if r["g"] == "b") and all(r["r"] for r in found if r["g"] == "a")

@@ -155,3 +155,13 @@ def test_regression_refuses_a_fit_that_is_not_unique(spark):
     tiny = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, 3.0, 1.0)], "y double, a double, b double")
     with pytest.raises(ValueError, match="at least 3 rows"):
         models.fit_linear_regression(tiny, ["a", "b"], "y")
+
+
+def test_forest_does_not_depend_on_input_partitions(spark):
+    rows = [(1_772_409_600_000 + 7919 * i, i % 97, ["view", "addtocart", "transaction"][(i * i) % 7 % 3], i % 31) for i in range(3000)]
+    events = spark.createDataFrame(rows, "timestamp long, visitorid long, event string, itemid long")
+    weights = []
+    for partitions in (2, 16):
+        model, _ = models.fit_event_classifier(events.repartition(partitions), "random_forest")
+        weights.append(next(s for s in model.stages if hasattr(s, "featureImportances")).featureImportances.toArray().tolist())
+    assert weights[0] == weights[1]

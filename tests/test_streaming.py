@@ -142,3 +142,11 @@ def test_file_stream_reads_only_the_named_folder(spark, scratch):
     write_batches(spark, f"{scratch}/events_old", [BATCH_2])
     jobs.run(jobs.running_event_counts(jobs.file_stream(spark, f"{scratch}/events"), f"{scratch}/counts", f"{scratch}/ck"))
     assert spark.read.parquet(f"{scratch}/counts").agg(F.sum("n")).first()[0] == len(BATCH_1)
+
+
+def test_unfinished_snapshot_is_ignored(spark, scratch):
+    for batch, rows in enumerate([[(1, 5)], [(2, 6)]]):
+        spark.createDataFrame(rows, "k long, n long").write.parquet(f"{scratch}/updates/batch_id={batch}")
+    spark.createDataFrame([(1, 5)], "k long, n long").write.parquet(f"{scratch}/snapshots/through=1")
+    found = jobs.read_upserted(spark, f"{scratch}/updates", "k", ["n"], f"{scratch}/snapshots").collect()
+    assert sorted(map(tuple, found)) == [(1, 5), (2, 6)]
