@@ -134,3 +134,17 @@ SELECT * FROM (
   END AS reason FROM visitor_events)
 WHERE reason IS NOT NULL
 """
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's sessions, which end after 30 minutes without an event."""
+    return events.sessions(tables.visitor_events(spark, folder, ["visitorid", "timestamp"]))
+
+
+VISITOR_SESSIONS_SQL = """
+WITH e AS (SELECT visitorid, timestamp AS t, timestamp - lag(timestamp) OVER (PARTITION BY visitorid ORDER BY timestamp) AS pause FROM visitor_events),
+s AS (SELECT visitorid, t, 1 + count(*) FILTER (WHERE pause > 1800000) OVER (PARTITION BY visitorid ORDER BY t) AS session_no FROM e)
+SELECT visitorid, session_no, count(*) OVER (PARTITION BY visitorid) AS n_sessions,
+       min(t) AS start_ms, max(t) AS end_ms, max(t) - min(t) AS length_ms, count(*) AS n_events
+FROM s GROUP BY visitorid, session_no
+"""

@@ -31,6 +31,7 @@ CASES = [
     (event_log.index_event_labels, event_log.INDEX_EVENT_LABELS_SQL),
     (event_log.visitor_activity_features, event_log.VISITOR_ACTIVITY_FEATURES_SQL),
     (event_log.visitor_event_summary, event_log.VISITOR_EVENT_SUMMARY_SQL),
+    (event_log.visitor_sessions, event_log.VISITOR_SESSIONS_SQL),
     (event_log.event_log_quarantine, event_log.EVENT_LOG_QUARANTINE_SQL),
     (event_log.event_kind_variants, event_log.EVENT_KIND_VARIANTS_SQL),
     (clustering.sample_fraction, clustering.SAMPLE_FRACTION_SQL),

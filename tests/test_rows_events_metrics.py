@@ -127,3 +127,11 @@ def test_canonical_label_folds_case_accents_and_blanks(spark):
     got = [r["c"] for r in df.select(quality.canonical_label(F.col("species"), quality.SPECIES_LABELS).alias("c")).collect()]
     assert got == ["Velloria-alba", "Velloria-alba", "Velloria-alba", "Velloria-caerulea", "Velloria-caerulea",
                    "Velloria-rubra", "Velloria-rubra", None, None, None]
+
+
+def test_sessions_end_after_a_long_pause(spark):
+    minute = 60_000
+    times = [(1, 0), (1, 30 * minute), (1, 60 * minute + 1), (1, 60 * minute + 1), (1, 359 * minute), (1, 361 * minute), (2, 5)]
+    found = events.sessions(spark.createDataFrame(times, "visitorid long, timestamp long")).orderBy("visitorid", "session_no").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 3, 0, 30 * minute, 30 * minute, 2), (1, 2, 3, 60 * minute + 1, 60 * minute + 1, 0, 2),
+                                         (1, 3, 3, 359 * minute, 361 * minute, 2 * minute, 2), (2, 1, 1, 5, 5, 0, 1)]
