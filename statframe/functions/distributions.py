@@ -1,4 +1,4 @@
-"""Upper-tail probabilities of the chi-square, Student t and normal laws.
+"""Upper-tail probabilities of the chi-square, Student t, F and normal laws.
 
 Spark ships Apache Commons Math, whose special functions are called through
 ``try_reflect``. These columns are only ever evaluated on aggregated rows
@@ -40,6 +40,17 @@ def student_two_sided(t: Column, dof: Column) -> Column:
     return F.when(d > 0, _reflect("Beta", "regularizedBeta", x, d / F.lit(2.0), F.lit(0.5)))
 
 
+def f_upper_tail(statistic: Column, dof_between: Column, dof_within: Column) -> Column:
+    """P(X >= statistic) for X with the F law of the given degrees of freedom.
+
+    Equal to the regularized incomplete beta I_x(dof_within / 2, dof_between / 2)
+    with x = dof_within / (dof_within + dof_between * statistic).
+    """
+    a, b = dof_between.cast("double"), dof_within.cast("double")
+    x = b / (b + a * statistic)
+    return F.when((a > 0) & (b > 0), _reflect("Beta", "regularizedBeta", x, b / F.lit(2.0), a / F.lit(2.0)))
+
+
 def normal_two_sided(z: Column) -> Column:
     """Two-sided standard normal tail erfc(|z| / sqrt(2)), free of cancellation."""
     return _reflect("Erf", "erfc", F.abs(z) / F.lit(2.0 ** 0.5))

@@ -259,82 +259,58 @@ def median_approx(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) ->
     return p.select("column_name", F.col("value").alias("median"))
 
 
-def _pick_middle(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys..., _v1, _v2`` from ranked value counts ``keys..., _below, _v, _c, _base, _k1, _k2``.
+SLICES = 100
+"""Slices into which the distinct values are cut before ranking."""
 
-    Rows are ranked per group by (``_below`` first, then value); ``_base``
-    counts values that precede all counted rows. A middle rank that falls in
-    the ``_below`` bucket or beyond the counted values yields NULL.
+
+def exact_percentiles(long: DataFrame, keys: Sequence[str], percents: Sequence[int], accuracy: int = 10000) -> DataFrame:
+    """``keys..., p<percent>...`` over a long table of present ``value`` rows.
+
+    A percentile lies at position 1 + percent / 100 * (n - 1) of the n sorted
+    values, interpolated between its two neighbours. No group is sorted whole:
+
+    1. equal values are counted first, so copies never cross the shuffle;
+    2. a rank sketch of the distinct values cuts them into ``SLICES`` slices.
+       Only the slices' sizes depend on the sketch, not the result;
+    3. row counts per slice tell which slices hold the wanted positions, and
+       only those are ranked, each slice of each group by itself.
     """
-    w = Window.partitionBy(*[q(k) for k in keys]).orderBy(F.col("_below").desc(), F.col("_v").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    counts = long.groupBy(*[q(k) for k in keys], "value").agg(F.count(F.lit(1)).alias("_c"))
+    edges = counts.agg(F.percentile_approx("value", [i / SLICES for i in range(1, SLICES)], accuracy)).scalar()
+    counts = counts.withColumn("_edges", edges)
+    counts = counts.withColumn("_slice", F.size(F.filter("_edges", lambda edge: edge < F.col("value")))).drop("_edges")
+
+    n, before, last = F.col("_n"), F.col("_before"), F.col("_last")
+    position = {p: F.lit(1.0) + F.lit(p / 100.0) * (n - 1) for p in percents}
+    group = Window.partitionBy(*[q(k) for k in keys])
+    slices = counts.groupBy(*[q(k) for k in keys], "_slice").agg(F.sum("_c").alias("_rows"))
+    slices = slices.withColumn("_n", F.sum("_rows").over(group)).withColumn("_before", F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows"))
+    wanted = F.lit(False)
+    for at in position.values():
+        wanted = wanted | ((F.ceil(at) > before) & (F.floor(at) <= before + F.col("_rows")))
+    ranked = join_null_safe(counts, slices.where(wanted).drop("_rows"), [*keys, "_slice"])
+    within = Window.partitionBy(*[q(k) for k in keys], "_slice").orderBy("value")
+    ranked = ranked.withColumn("_last", before + F.sum("_c").over(within))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((last - F.col("_c") < rank) & (rank <= last), F.col("value")))
+
+    picked = ranked.groupBy(*[q(k) for k in keys]).agg(
+        F.max("_n").alias("_n"),
+        *[value_at(F.floor(at)).alias(f"_low{p}") for p, at in position.items()],
+        *[value_at(F.ceil(at)).alias(f"_high{p}") for p, at in position.items()],
     )
-    ranked = counts.withColumn("_cum", F.col("_base") + F.sum("_c").over(w))
-    ranked = ranked.withColumn("_prev", F.col("_cum") - F.col("_c"))
 
-    def at_rank(k: str) -> Column:
-        hit = ~F.col("_below") & (F.col("_prev") < F.col(k)) & (F.col(k) <= F.col("_cum"))
-        return F.max(F.when(hit, F.col("_v")))
+    def between(p: int) -> Column:
+        low, high = F.col(f"_low{p}"), F.col(f"_high{p}")
+        return F.when(low == high, low).otherwise(low + (high - low) * (position[p] - F.floor(position[p])))
 
-    return ranked.groupBy(*[q(k) for k in keys]).agg(at_rank("_k1").alias("_v1"), at_rank("_k2").alias("_v2"))
+    return picked.select(*[q(k) for k in keys], *[between(p).alias(f"p{p}") for p in percents])
 
 
 def exact_median_of_long(long: DataFrame, keys: Sequence[str], accuracy: int = 10000) -> DataFrame:
-    """``keys..., median`` over a long table of present ``value`` rows.
-
-    The median of n sorted values is the mean of those at ranks
-    floor((n + 1) / 2) and floor(n / 2) + 1. Sorting a whole group in one
-    task does not scale, so the middle is bracketed first:
-
-    1. a rank sketch of fixed size gives values just below and above the
-       middle (about 6n / accuracy values apart);
-    2. one aggregation counts each distinct value inside the bracket and
-       lumps all values below it into a single bucket; ranking those few
-       rows per group finds the two middle values;
-    3. a group whose middle ranks fall outside its bracket is ranked over its
-       full range instead, so the result is always exact. When no group
-       needs it, adaptive execution sees the empty list of such groups and
-       skips that scan.
-    """
-    width = 3.0 / accuracy
-    lo_q, hi_q = max(0.0, 0.5 - width), min(1.0, 0.5 + width)
-    sketch = long.groupBy(*[q(k) for k in keys]).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("value", [lo_q, hi_q], accuracy).alias("_br"),
-    )
-    sketch = sketch.select(
-        *[q(k) for k in keys],
-        F.col("_br")[0].alias("_lo"),
-        F.col("_br")[1].alias("_hi"),
-        F.floor((F.col("_n") + 1) / 2).alias("_k1"),
-        (F.floor(F.col("_n") / 2) + 1).alias("_k2"),
-    )
-    # Keyed by column alone, the bracket table has one row per described
-    # column: a proven bound, so it is broadcast. Per-group brackets are left
-    # to adaptive execution, which broadcasts them once it has measured them.
-    if list(keys) == ["column_name"]:
-        sketch = F.broadcast(sketch)
-    tagged = join_null_safe(long, sketch, keys).where(F.col("value") <= F.col("_hi"))
-    below = F.col("value") < F.col("_lo")
-    counts = tagged.groupBy(
-        *[q(k) for k in keys],
-        below.alias("_below"),
-        F.when(~below, F.col("value")).alias("_v"),
-        "_k1",
-        "_k2",
-    ).agg(F.count(F.lit(1)).alias("_c"))
-    fast = _pick_middle(counts.withColumn("_base", F.lit(0)), keys)
-
-    failed = fast.where(F.col("_v1").isNull() | F.col("_v2").isNull()).select(*[q(k) for k in keys])
-    sizes = sketch.select(*[q(k) for k in keys], "_k1", "_k2")
-    full = join_null_safe(join_null_safe(long, failed, keys), sizes, keys)
-    full_counts = full.groupBy(
-        *[q(k) for k in keys], F.lit(False).alias("_below"), F.col("value").alias("_v"), "_k1", "_k2"
-    ).agg(F.count(F.lit(1)).alias("_c"))
-    slow = _pick_middle(full_counts.withColumn("_base", F.lit(0)), keys)
-
-    picked = fast.where(F.col("_v1").isNotNull() & F.col("_v2").isNotNull()).unionByName(slow)
-    return picked.select(*[q(k) for k in keys], ((F.col("_v1") + F.col("_v2")) / 2).alias("median"))
+    """``keys..., median``: the middle value of each group, or the mean of the middle pair."""
+    return exact_percentiles(long, keys, [50], accuracy).withColumnRenamed("p50", "median")
 
 
 def median_exact(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
@@ -349,6 +325,23 @@ def median_exact(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), acc
     return column_names(df, cols).join(medians, "column_name", "left")
 
 
+def fences(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), reach: float = 1.5) -> DataFrame:
+    """``by..., column_name, q1, q3, low, high``: the quartiles and the limits of the usual range.
+
+    The limits lie ``reach`` times the distance between the quartiles outside them.
+    """
+    quartiles = exact_percentiles(long_values(df, cols, by), [*by, "column_name"], [25, 75])
+    margin = F.lit(reach) * (F.col("p75") - F.col("p25"))
+    return quartiles.select(
+        *[q(b) for b in by],
+        "column_name",
+        F.col("p25").alias("q1"),
+        F.col("p75").alias("q3"),
+        (F.col("p25") - margin).alias("low"),
+        (F.col("p75") + margin).alias("high"),
+    )
+
+
 def mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``column_name, mode, n``: the most frequent present value, ties to the smallest.
 

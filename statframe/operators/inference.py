@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from statframe.functions.columns import clean_number, is_present
 from statframe.functions.distributions import (
     chi_square_upper_tail,
+    f_upper_tail,
     normal_two_sided,
     student_two_sided,
 )
-from statframe.operators.describe import q
+from statframe.operators.describe import column_names, long_values, q
 
 
 def significance(result: DataFrame, alpha: float = 0.05, p_col: str = "p_value", keep_alpha: bool = False) -> DataFrame:
@@ -220,3 +221,53 @@ def pairwise_t_tests(df: DataFrame, cols: Sequence[str], group: str, alpha: floa
     return out.select(
         "column_name", "group_a", "group_b", "n_a", "n_b", "statistic", "dof", "p_value", "status", "reject_null"
     )
+
+
+def anova(df: DataFrame, cols: Sequence[str], group: str, alpha: float = 0.05) -> DataFrame:
+    """One-way analysis of variance of every column across all groups at once.
+
+    Returns ``column_name, n, n_groups, dof_between, dof_within, statistic,
+    p_value, eta_squared, reject_null``, one row per column. eta_squared is the
+    share of the total squared deviation that lies between the groups. With
+    fewer than two groups, or no group of two different values, there is
+    nothing to compare and all columns after n_groups are NULL. Rows without a
+    group or value are left out.
+
+    Rows are reduced to a size, mean and variance per column and group; the
+    deviations are taken from those, so large values lose no precision.
+    """
+    groups = (
+        long_values(df.where(q(group).isNotNull()), cols, [group])
+        .groupBy("column_name", q(group))
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.avg("value").alias("mean"),
+            (F.var_pop("value") * F.count(F.lit(1))).alias("within"),
+            (F.min("value") < F.max("value")).alias("varies"),
+        )
+    )
+    # One row per described column, so this side is always small.
+    overall = groups.groupBy("column_name").agg((F.sum(F.col("size") * F.col("mean")) / F.sum("size")).alias("overall"))
+    sums = groups.join(F.broadcast(overall), "column_name").groupBy("column_name").agg(
+        F.sum("size").alias("n"),
+        F.count(F.lit(1)).alias("n_groups"),
+        F.sum(F.col("size") * F.pow(F.col("mean") - F.col("overall"), F.lit(2))).alias("between"),
+        F.sum("within").alias("within"),
+        F.bool_or("varies").alias("varies"),
+    )
+    sums = column_names(df, cols).join(sums, "column_name", "left").fillna(0, ["n", "n_groups"])
+    defined = F.col("varies") & (F.col("n_groups") > 1)
+    dof_between, dof_within = F.col("n_groups") - 1, F.col("n") - F.col("n_groups")
+    out = sums.select(
+        "column_name",
+        "n",
+        "n_groups",
+        F.when(defined, dof_between).alias("dof_between"),
+        F.when(defined, dof_within).alias("dof_within"),
+        F.when(defined, (F.col("between") / dof_between) / (F.col("within") / dof_within)).alias("statistic"),
+        F.when(defined, F.col("between") / (F.col("between") + F.col("within"))).alias("eta_squared"),
+    )
+    out = out.withColumn("p_value", f_upper_tail(F.col("statistic"), F.col("dof_between"), F.col("dof_within")))
+    return significance(out, alpha).select(
+        "column_name", "n", "n_groups", "dof_between", "dof_within", "statistic", "p_value", "eta_squared", "reject_null"
+    )

@@ -1,6 +1,7 @@
 import math
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,19 +157,30 @@ def test_percentiles_of_an_empty_group_are_null(spark):
     assert got == {("a", 25): 1.0, ("a", 75): 2.0, ("b", 25): None, ("b", 75): None}
 
 
-def test_middle_ranks_outside_the_bracket_give_null(spark):
-    # Ranked counts of one group: 5 values below the bracket, then 3 and 4.
-    counts = spark.createDataFrame(
-        [("x", True, None, 5, 0, 3, 4), ("x", False, 3.0, 1, 0, 3, 4), ("x", False, 4.0, 1, 0, 3, 4),
-         ("y", True, None, 1, 0, 2, 3), ("y", False, 7.0, 1, 0, 2, 3), ("y", False, 8.0, 1, 0, 2, 3)],
-        "column_name string, _below boolean, _v double, _c long, _base long, _k1 long, _k2 long",
-    )
-    got = {r["column_name"]: (r["_v1"], r["_v2"]) for r in describe._pick_middle(counts, ["column_name"]).collect()}
-    assert got["x"] == (None, None)
-    assert got["y"] == (7.0, 8.0)
+@pytest.mark.parametrize("accuracy", [1, 3, 50])
+def test_a_coarse_sketch_does_not_change_percentiles(spark, accuracy):
+    values = np.random.default_rng(accuracy).normal(size=2000).round(2)
+    long = spark.createDataFrame([("x", float(v)) for v in values], "column_name string, value double")
+    got = describe.exact_percentiles(long, ["column_name"], [5, 50, 75], accuracy).first()
+    assert list(got)[1:] == pytest.approx(list(np.percentile(values, [5, 50, 75])))
 
 
 def test_correlation_keeps_groups_without_complete_rows(spark):
     df = spark.createDataFrame([("a", 1.0, 2.0), ("a", 2.0, 4.5), ("b", None, 1.0)], "g string, x double, y double")
     found = describe.correlation_matrix(df, ["x", "y"], by=["g"]).collect()
     assert len(found) == 8 and all(r["r"] is None for r in found if r["g"] == "b") and all(r["r"] for r in found if r["g"] == "a")
+
+
+def test_exact_percentiles_interpolate_within_each_group(spark):
+    rng = np.random.default_rng(3)
+    groups = {"wide": rng.normal(0, 1000, 4001), "few": rng.integers(0, 3, 500) * 1.0, "one": np.array([7.5]), None: rng.random(38)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    got = describe.exact_percentiles(spark.createDataFrame(rows, "g string, value double").repartition(7), ["g"], [0, 10, 25, 50, 99, 100])
+    found = {r["g"]: list(r)[1:] for r in got.collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g] == pytest.approx(list(np.percentile(values, [0, 10, 25, 50, 99, 100])))
+
+
+def test_exact_percentiles_of_no_rows(spark):
+    assert describe.exact_percentiles(spark.createDataFrame([], "g string, value double"), ["g"], [50]).collect() == []
