@@ -69,3 +69,8 @@ def known_species_t_tests(spark: SparkSession, folder: str) -> DataFrame:
     df = tables.measurements(spark, folder, [*MEASURES, "species"])
     known = df.withColumn("species", quality.canonical_label(F.col("species"), quality.SPECIES_LABELS)).where(F.col("species").isNotNull())
     return inference.pairwise_t_tests(known, MEASURES, "species", ALPHA)
+
+
+def species_anova(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each measure differs between the species, and how much of its spread they explain."""
+    return inference.anova(tables.measurements(spark, folder, [*MEASURES, "species"]), MEASURES, "species", ALPHA)

@@ -21,6 +21,9 @@ from statframe.sources.tables import MEASURES
 
 SPECIES = ["species"]
 
+# Values this close to a limit of the usual range lie on it, up to rounding.
+OUTLIER_TOLERANCE = 1e-9
+
 # Present (neither NULL nor NaN) measure values in long form, for the SQL below.
 _PRESENT_LONG = """
     (SELECT species, column_name, v FROM (
@@ -383,3 +386,36 @@ SELECT * FROM (
   END AS reason FROM flower_measurements)
 WHERE reason IS NOT NULL
 """
+
+
+def measurement_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Measured values far outside the usual range of their species, such as unit and sign slips.
+
+    The limits are stored first: Spark then knows their size when it plans the
+    join with all sheets, and sends them to every task if they are small.
+    """
+    sheets = _m(spark, folder)
+    stored = f"{workspace.run_folder(spark, 'measurement_outliers')}/fences"
+    describe.fences(sheets, MEASURES, SPECIES).write.parquet(stored)
+    limits = spark.read.parquet(stored).groupBy("species").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", F.struct("q1", "q3", "low", "high")))).alias("limits")
+    )
+    values = F.array(*[
+        F.struct(F.lit(m).alias("column_name"), F.col(m).cast("double").alias("value"), F.col("limits")[m].alias("limit")) for m in MEASURES
+    ])
+    joined = describe.join_null_safe(sheets, limits, SPECIES).select("specimen_id", "species", F.inline(values))
+    outside = (F.col("value") < F.col("limit.low") - OUTLIER_TOLERANCE) | (F.col("value") > F.col("limit.high") + OUTLIER_TOLERANCE)
+    return joined.where(~F.isnan("value") & outside).select(
+        "specimen_id", "species", "column_name", "value", F.col("limit.q1").alias("q1"), F.col("limit.q3").alias("q3")
+    )
+
+
+MEASUREMENT_OUTLIERS_SQL = f"""
+WITH l AS (SELECT species, column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+           FROM {_PRESENT_LONG} GROUP BY ALL),
+m AS (SELECT * FROM (UNPIVOT flower_measurements ON sepal_length, sepal_width, petal_length, petal_width
+                     INTO NAME column_name VALUE v) WHERE NOT isnan(v))
+SELECT m.specimen_id, m.species, m.column_name, m.v AS value, l.q1, l.q3
+FROM m JOIN l ON m.column_name = l.column_name AND m.species IS NOT DISTINCT FROM l.species
+WHERE m.v < l.q1 - 1.5 * (l.q3 - l.q1) - 1e-9 OR m.v > l.q3 + 1.5 * (l.q3 - l.q1) + 1e-9
+"""

@@ -98,3 +98,25 @@ def test_significance_is_strict(spark):
     df = spark.createDataFrame([(0.05,), (0.0499,), (None,)], "p_value double")
     got = [r["reject_null"] for r in inference.significance(df, 0.05).orderBy(F.col("p_value").asc_nulls_first()).collect()]
     assert got == [None, True, False]
+
+
+def test_anova_known_answer_and_shift(spark):
+    groups = {"A": [6, 8, 4, 5, 3, 4], "B": [8, 12, 9, 11, 6, 8], "C": [13, 9, 11, 8, 7, 12]}
+    rows = [(float(v), 5.0, g) for g, values in groups.items() for v in values] + [(None, 5.0, "A"), (1.0, 5.0, None)]
+    df = spark.createDataFrame(rows, "v double, flat double, g string")
+    r = {x["column_name"]: x for x in inference.anova(df, ["v", "flat"], "g").collect()}
+    v, flat = r["v"], r["flat"]
+    assert (v["n"], v["n_groups"], v["dof_between"], v["dof_within"]) == (18, 3, 2, 15)
+    # Between: 6 * (3^2 + 1^2 + 2^2) = 84; within: 16 + 24 + 28 = 68.
+    assert v["statistic"] == pytest.approx(42 / (68 / 15)) and v["eta_squared"] == pytest.approx(84 / 152)
+    # With two degrees of freedom between, the tail is (1 + 2F / d)^(-d / 2).
+    assert v["p_value"] == pytest.approx((1 + 2 * v["statistic"] / 15) ** -7.5) and v["reject_null"]
+    assert (flat["n"], flat["n_groups"]) == (19, 3) and list(flat)[3:] == [None] * 6
+    shifted = inference.anova(df.withColumn("v", F.col("v") + 1e6), ["v"], "g").first()
+    assert shifted["statistic"] == pytest.approx(v["statistic"], rel=1e-6)
+
+
+def test_anova_needs_two_groups(spark):
+    df = spark.createDataFrame([(1.0, "A"), (2.0, "A")], "v double, g string")
+    assert list(inference.anova(df, ["v"], "g").first()) == ["v", 2, 1, None, None, None, None, None, None]
+    assert list(inference.anova(df.limit(0), ["v"], "g").first())[:3] == ["v", 0, 0]

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_rows_equal, duck, rows
-from statframe.plans import classifiers, clustering, event_log, measurements, streams
+from statframe.plans import classifiers, clustering, event_log, measurements, shopping, streams
 
 CASES = [
     (measurements.class_counts, measurements.CLASS_COUNTS_SQL),
@@ -25,6 +25,10 @@ CASES = [
     (measurements.keyed_train_test_split, measurements.KEYED_TRAIN_TEST_SPLIT_SQL),
     (measurements.measurement_table_quarantine, measurements.MEASUREMENT_TABLE_QUARANTINE_SQL),
     (measurements.deduplicated_measure_means, measurements.DEDUPLICATED_MEASURE_MEANS_SQL),
+    (measurements.measurement_outliers, measurements.MEASUREMENT_OUTLIERS_SQL),
+    (shopping.abandoned_carts, shopping.ABANDONED_CARTS_SQL),
+    (shopping.items_bought_together, shopping.ITEMS_BOUGHT_TOGETHER_SQL),
+    (shopping.daily_visitor_growth, shopping.DAILY_VISITOR_GROWTH_SQL),
     (event_log.epoch_to_timestamp, event_log.EPOCH_TO_TIMESTAMP_SQL),
     (event_log.event_time_features, event_log.EVENT_TIME_FEATURES_SQL),
     (event_log.event_time_profile, event_log.EVENT_TIME_PROFILE_SQL),
