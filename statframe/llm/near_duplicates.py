@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     candidates = (sets.select("id", F.explode("bands").alias("band"))
                   .select("id", F.min("id").over(_window("band", "id")).alias("first")).where("id != first"))
     grouped = connected_components(candidates, work)
-    links = _confirmed(source, sets, grouped, percent)
+    links = _confirmed(source, sets, grouped, percent, work)
     joined = connected_components(links, work)
     marked = (sets.join(joined, sets["id"] == joined["node"], "left")
               .where("copies > 1 or root is not null")
@@ -197,24 +197,65 @@ def _window(by: str, order: str):
     return Window.partitionBy(by).orderBy(order)
 
 
-def _confirmed(source: DataFrame, sets: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
-    """Links between the members of each candidate group, confirmed on the full sets.
+def _confirmed(source: DataFrame, sets: DataFrame, grouped: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Links that join the members of each candidate group as far as they belong together.
 
-    A group of more than ``BLOCK_SHINGLES`` is dealt into blocks, and each pair
-    of blocks is compared in a task of its own.
+    A group of more than ``BLOCK_SHINGLES`` is dealt into blocks, and each block
+    is settled by itself. What a block has joined is a part from then on. The
+    parts' first members are compared next, which joins the blocks of a tight
+    group. Only sets that are in different parts even then are compared in full,
+    so the work on a group of many near copies grows with its size.
     """
     members = grouped.union(grouped.select("root", "root").distinct())
     sized = members.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
-    blocks = (sized.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("blocks") - 1)))
-    placed = (members.join(blocks, "root").withColumn("block", block))
-    texts = source.join(placed, source["id"] == placed["node"]).select("id", "text", "root", "block", "blocks")
-    pairs = (texts.withColumn("other", other).where("blocks = 1 or block != other")
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    blocks = sized.groupBy("root").agg(F.greatest(F.lit(1), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    placed = work.keep(sized.join(blocks, "root"))
+    within = F.xxhash64("root", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    links = work.keep(_compared(source, placed.select("node", within.alias("task")), percent))
+    large = placed.where("blocks > 1").select("root", "node", "n_shingles")
+    if large.isEmpty():
+        return links
+
+    inside = links.join(large.select(F.col("node").alias("a")), "a", "left_semi")
+    parts = _in_parts(large, inside, work)
+    firsts = work.keep(_compared(source, _across(parts.where("node = part")), percent))
+    parts = _in_parts(large, inside.union(firsts), work)
+    return links.union(firsts).union(_compared(source, _across(parts), percent))
+
+
+def _in_parts(members: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """``members`` with the ``part`` that ``links`` put them in, named by its smallest member."""
+    joined = connected_components(links, work).withColumnRenamed("root", "part")
+    return work.keep(members.join(joined, "node", "left").withColumn("part", F.coalesce("part", "node")))
+
+
+def _across(parts: DataFrame) -> DataFrame:
+    """``node, task``: tasks in which any two members of different parts of a group meet.
+
+    A part of more than ``BLOCK_SHINGLES`` has blocks of its own, which never
+    meet each other. Smaller parts share blocks, each part being in one.
+    """
+    size = parts.groupBy("root", "part").agg(F.sum("n_shingles").alias("size"))
+    size = size.withColumn("own", F.when(F.col("size") > BLOCK_SHINGLES, F.col("part")))
+    blocks = size.groupBy("root", "own").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"), F.count("*").alias("parts"))
+    several = blocks.groupBy("root").agg(F.sum("parts").alias("all_parts")).where("all_parts > 1").select("root")
+    blocks = blocks.join(several, "root", "left_semi")
+    dealt = F.when(F.col("own").isNull(), F.xxhash64("part")).otherwise(F.xxhash64("node"))
+    counted = blocks.select(F.col("root").alias("of_root"), F.col("own").alias("of_own"), "blocks")
+    placed = (parts.join(size.select("root", "part", "own"), ["root", "part"])
+              .join(counted, (F.col("root") == F.col("of_root")) & F.col("own").eqNullSafe(F.col("of_own")))
+              .select("root", "node", "own", F.pmod(dealt, F.col("blocks")).alias("block")))
+    others = blocks.select("root", F.col("own").alias("other_own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other_block"))
+    one, two = F.struct("own", "block"), F.struct(F.col("other_own").alias("own"), F.col("other_block").alias("block"))
+    meet = F.col("own").isNull() | ~F.col("own").eqNullSafe(F.col("other_own"))
+    return placed.join(others, "root").where(meet).select("node", F.xxhash64("root", F.least(one, two), F.greatest(one, two)).alias("task"))
+
+
+def _compared(source: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
+    """Links between the texts of each task, confirmed on their full sets."""
     kind = source.schema["id"].dataType
-    return pairs.groupBy("root", "low", "high").applyInPandas(
-        _confirm(percent), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    texts = source.join(tasks, source["id"] == tasks["node"]).select("id", "text", "task")
+    return texts.groupBy("task").applyInPandas(_confirm(percent), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,25 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {0} and sum(r.kept for r in found) == 1
 
 
+def test_parts_of_large_groups_are_linked_as_all_pairs_would(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
+    # Made-up texts: windows sliding over one run of words link in a chain, the
+    # copies of one window are a tight group, and the last ones stand apart.
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[5 * i : 5 * i + 100]) for i in range(30)]
+    texts += [" ".join(words[200:300] + [f"own{i}"]) for i in range(25)]
+    texts += [" ".join(words[12 * i : 12 * i + 40] + [f"far{i}-{k}" for k in range(60)]) for i in range(20)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert len(set(group)) > 20
+
+
 def test_signatures_estimate_the_shared_part():
     one, two = np.arange(1000, dtype=np.uint64), np.arange(200, 1200, dtype=np.uint64)
     from statframe.llm.words import mix
