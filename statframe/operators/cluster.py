@@ -134,6 +134,23 @@ def cost(df: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
     )
 
 
+def compare_centres(df: DataFrame, features: Sequence[str], fitted: dict[int, Centres]) -> DataFrame:
+    """``k, wssse, smallest``: total squared distance and smallest cluster size of each set of centres.
+
+    ``fitted`` maps each k to its centres. All sets are measured in one pass over the points.
+    """
+    options = [
+        F.struct(F.lit(k).alias("k"), F.lit(len(centres)).alias("centres"), nearest(features, centres).alias("best"))
+        for k, centres in fitted.items()
+    ]
+    per = df.select(F.inline(F.array(*options))).groupBy("k", "centres", "best.cluster").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("best.d2").alias("part")
+    )
+    # A centre without points has no row, so its size of 0 shows in the number of rows.
+    smallest = F.when(F.count(F.lit(1)) < F.first("centres"), F.lit(0)).otherwise(F.min("size"))
+    return per.groupBy("k").agg(F.sum("part").alias("wssse"), smallest.cast("bigint").alias("smallest"))
+
+
 def cluster_table(df: DataFrame, features: Sequence[str], centres: Centres, names: Sequence[str]) -> DataFrame:
     """``cluster, <names...>, size, wssse``: one row per centre.
 

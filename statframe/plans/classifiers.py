@@ -11,11 +11,10 @@ its test predictions next to the model.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.operators import metrics, models, rows
-from statframe.operators.events import index_labels
 from statframe.sources import tables, workspace
 from statframe.sources.tables import EVENT_COLUMNS
 
@@ -97,17 +96,26 @@ FROM c, t
 
 
 def classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy of the three classifiers on one shared held-out split, next to the majority share."""
+    """Accuracy of the three classifiers on one shared held-out split, next to the majority share.
+
+    All three score the held-out events in the same pass, which also counts the
+    events of the kind most frequent in training.
+    """
     train, test = split_events(spark, folder)
-    majority = index_labels(train, "event").where(F.col("label") == 0).select("event")
-    n_test = test.count()
-    majority_share = test.join(majority, "event", "left_semi").count() / n_test if n_test else None
-    results = []
+    scored = test.select(*EVENT_COLUMNS)
     for kind in KINDS:
-        model, _ = models.fit_event_classifier(train, kind, seed=SEED)
-        acc = metrics.accuracy(models.evaluate_split(model, test)).first()["accuracy"]
-        results.append((kind, int(n_test), acc, majority_share))
-    return spark.createDataFrame(results, "model string, n_test bigint, accuracy double, majority_share double")
+        model, labels = models.fit_event_classifier(train, kind, seed=SEED)
+        scored = models.score_events(model, scored).withColumnRenamed("prediction", kind)
+
+    def share(prediction) -> Column:
+        return F.avg((F.col("event") == prediction).cast("double"))
+
+    found = scored.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        share(F.lit(labels[0])).alias("majority_share"),
+        F.array(*[F.struct(F.lit(kind).alias("model"), share(F.col(kind)).alias("accuracy")) for kind in KINDS]).alias("models"),
+    )
+    return found.select("n_test", "majority_share", F.inline("models")).select("model", "n_test", "accuracy", "majority_share")
 
 
 def save_naive_bayes(spark: SparkSession, folder: str, path: str) -> str:

@@ -122,26 +122,20 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks: range = range(2, 9)) ->
     """Total squared distance and smallest cluster size of k-means for k = 2..8.
 
     The point vectors are cached once and the fits run concurrently as
-    independent Spark jobs, so small fits do not leave the cluster idle.
+    independent Spark jobs, so small fits do not leave the cluster idle. One
+    pass over the points then measures all of them.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     points = _points(spark, folder)
     vectors = cluster.point_vectors(points, ACTIVITY_FEATURES)
-
-    def one(k: int) -> tuple[int, float, int]:
-        model = cluster.fit_kmeans_vectors(vectors, k, SEED, MAX_ITER)
-        centres = cluster.sorted_centres(model)
-        table = cluster.cluster_table(points, ACTIVITY_FEATURES, centres, CENTRE_NAMES)
-        row = table.agg(F.first("wssse").alias("wssse"), F.min("size").alias("smallest")).first()
-        return int(k), float(row["wssse"]), int(row["smallest"])
-
     try:
         with ThreadPoolExecutor(max_workers=min(len(ks), 8)) as pool:
-            results = list(pool.map(one, ks))
+            fitted = list(pool.map(lambda k: cluster.fit_kmeans_vectors(vectors, k, SEED, MAX_ITER), ks))
     finally:
         vectors.unpersist()
-    return spark.createDataFrame(results, "k int, wssse double, smallest bigint")
+    centres = {k: cluster.sorted_centres(model) for k, model in zip(ks, fitted)}
+    return cluster.compare_centres(points, ACTIVITY_FEATURES, centres)
 
 
 def kmeans_model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
