@@ -150,3 +150,26 @@ def test_unfinished_snapshot_is_ignored(spark, scratch):
     spark.createDataFrame([(1, 5)], "k long, n long").write.parquet(f"{scratch}/snapshots/through=1")
     found = jobs.read_upserted(spark, f"{scratch}/updates", "k", ["n"], f"{scratch}/snapshots").collect()
     assert sorted(map(tuple, found)) == [(1, 5), (2, 6)]
+
+
+def test_other_streams_survive_a_restart(spark, scratch):
+    from statframe.operators import models
+
+    learned = spark.createDataFrame([r for r in all_rows() if r[2] and r[3]], EVENT_SCHEMA)
+    model, _ = models.fit_event_classifier(learned, "naive_bayes")
+    model.write().save(f"{scratch}/model")
+    src, keep = f"{scratch}/events", ["timestamp", "visitorid", "itemid", "event"]
+    for batch in (BATCH_1, BATCH_2):
+        write_batches(spark, src, [batch])
+        # Each job starts again on its own checkpoint and reads only the new file.
+        jobs.run(jobs.quarantine_stream(jobs.file_stream(spark, src), f"{scratch}/clean", f"{scratch}/bad", f"{scratch}/ck1"))
+        jobs.run(jobs.running_moments(jobs.file_stream(spark, src), ["itemid"], "event", f"{scratch}/moments", f"{scratch}/ck2"))
+        jobs.run(jobs.hourly_event_counts(jobs.file_stream(spark, src), f"{scratch}/hourly", f"{scratch}/ck3"))
+        jobs.run(jobs.score_stream(jobs.file_stream(spark, src), f"{scratch}/model", f"{scratch}/scored", f"{scratch}/ck4", keep))
+    stored = [jobs.read_appended(spark, f"{scratch}/{t}").select(*EVENT_SCHEMA.replace(" long", "").replace(" string", "").split(", ")) for t in ("clean", "bad")]
+    assert sorted(map(tuple, stored[0].union(stored[1]).collect()), key=str) == sorted(all_rows(), key=str)
+    moments = {r["event"]: (r["n"], r["mean"]) for r in spark.read.parquet(f"{scratch}/moments").collect()}
+    assert moments == {"view": (3, 11.0), "transaction": (1, 11.0), "View": (1, 12.0), "addtocart": (1, 11.0), None: (1, 14.0)}
+    assert spark.read.parquet(f"{scratch}/hourly").agg(F.sum("n")).first()[0] == len(all_rows())
+    scored = spark.read.parquet(f"{scratch}/scored").select("timestamp", "visitorid", "event", "itemid").collect()
+    assert sorted(map(tuple, scored), key=str) == sorted((r[:4] for r in all_rows() if r[3]), key=str)
