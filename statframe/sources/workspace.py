@@ -13,7 +13,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +38,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/statframe/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return it reread: computed once, and of a size that Spark knows when it plans joins."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def timestamped_name(prefix: str, when: float | None = None) -> str:
     """``<prefix>_<UTC time to the millisecond>``, used to name saved models."""
     t = time.time() if when is None else when

@@ -47,3 +47,22 @@ def test_species_are_named_from_measures_alone(spark, data_dir):
     assert joined[whole].groupby(tables.MEASURES)["predicted_species"].nunique().max() == 1
     spelt = joined[whole & joined["meant"].notna()]
     assert len(spelt) >= 50 and np.mean(spelt["predicted_species"] == spelt["meant"]) >= 0.9
+
+
+def test_recommendations_leave_purchases_out_and_follow_taste(spark, scratch):
+    # Made-up visitors of two tastes; visitor 1 has bought most items of its own, visitor 99 names no item.
+    rows = [(v, 10 * (v % 2) * 1000 + i, "view") for v in range(1, 41) for i in range(30) if (v + i) % 3]
+    rows += [(1, 10_000 + i, "transaction") for i in range(25)] + [(99, None, "view"), (98, 7, "odd")]
+    events = spark.createDataFrame(rows, "visitorid long, itemid long, event string")
+    found = shopping.recommend_items(events, f"{scratch}/work").toPandas()
+    assert set(found["visitorid"]) == set(events.toPandas()["visitorid"])
+    assert all(sorted(g["rank"]) == list(range(1, 11)) and g["itemid"].is_unique for _, g in found.groupby("visitorid"))
+    bought = {(1, 10_000 + i) for i in range(25)}
+    assert not bought & set(zip(found["visitorid"], found["itemid"]))
+    known = found[(found["visitorid"] > 1) & (found["visitorid"] < 41)]
+    assert ((known["itemid"] >= 10_000) == (known["visitorid"] % 2 == 1)).mean() > 0.9
+
+
+def test_recommendations_of_an_empty_log(spark, scratch):
+    events = spark.createDataFrame([], "visitorid long, itemid long, event string")
+    assert shopping.recommend_items(events, f"{scratch}/work").isEmpty()
