@@ -2,41 +2,44 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statframe.llm.storage import Workspace
 from statframe.sources.tables import read_table
 
-RANGE_STEPS = 16
-"""Key ranges are found in two steps of this many splitters: 256 ranges."""
+RANGE_ROWS = 1_000_000
+"""Rows that a key range should hold; one task puts a range in order."""
+RANGE_STEPS = 16, 128
+"""Key ranges are found in two steps of equally many splitters, at least and at most these: 256 to 16,384 ranges."""
 SAMPLES_PER_RANGE = 32
 OVERFULL = 2.0
 """Ranges of more than this many times the mean size are subdivided."""
 
 
-def _splitters(rows: DataFrame) -> list[int]:
-    """Quantile boundaries of the keys, weighted by size.
+def _splitters(rows: DataFrame, ranges: int, total: int) -> list[int]:
+    """Quantile boundaries of the keys, weighted by size; ``total`` is the size of all rows.
 
-    Each row draws a waiting time that is shorter the larger it is; the rows
-    with the shortest times are a size-weighted sample of bounded length. The
-    draw depends on the row alone, so a repeated task draws the same.
+    Each row draws a waiting time that is shorter the larger it is. Those below
+    one limit are a size-weighted sample of about ``SAMPLES_PER_RANGE`` rows a
+    range. The draw depends on the row alone, so a repeated task draws the same.
     """
-    ranges = RANGE_STEPS * RANGE_STEPS
     uniform = (F.pmod(F.xxhash64("id", "key", F.lit("draw")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = rows.select("key", (-F.log(uniform) / F.col("size")).alias("wait")).orderBy("wait", "key").limit(ranges * SAMPLES_PER_RANGE)
-    keys = sorted(r["key"] for r in drawn.collect())
+    drawn = rows.where(-F.log(uniform) / F.col("size") <= ranges * SAMPLES_PER_RANGE / max(1, total))
+    keys = sorted(r["key"] for r in drawn.select("key").collect())
     return [keys[len(keys) * k // ranges] for k in range(1, ranges)] if keys else [0] * (ranges - 1)
 
 
-def _range_of(key: Column, splitters: list[int]) -> Column:
-    """How many splitters are not above ``key``, found in two short steps."""
-    steps = [splitters[k : k + RANGE_STEPS] for k in range(0, len(splitters), RANGE_STEPS)]
+def _range_of(key: Column, splitters: list[int], width: int) -> Column:
+    """How many splitters are not above ``key``, found in two steps of ``width`` splitters."""
+    steps = [splitters[k : k + width] for k in range(0, len(splitters), width)]
     heads = F.array(*(F.lit(s[0]) for s in steps))
     tails = F.array(*(F.array(*(F.lit(x) for x in s[1:])) for s in steps))
     step = F.size(F.filter(heads, lambda x: x <= key))
     within = F.size(F.filter(F.element_at(tails, F.greatest(step, F.lit(1))), lambda x: x <= key))
-    return F.when(step == 0, 0).otherwise((step - 1) * RANGE_STEPS + 1 + within)
+    return F.when(step == 0, 0).otherwise((step - 1) * width + 1 + within)
 
 
 def shard(docs: DataFrame, shards: int = 8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,9 +60,11 @@ def shard(docs: DataFrame, shards: int = 8, key: str = "doc_id", text: str = "te
     words = F.coalesce(F.col(text).cast("string"), F.lit(""))
     rows = work.keep(docs.select(F.col(key).alias("id"), F.xxhash64(words).alias("key"), (F.octet_length(words) + 1).cast("long").alias("size"),
                                  F.crc32(words.cast("binary")).alias("text_crc32")))
-    ranged = rows.withColumn("range", _range_of(F.col("key"), _splitters(rows)))
+    count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    width = min(max(RANGE_STEPS[0], math.ceil(math.sqrt(count / RANGE_ROWS))), RANGE_STEPS[1])
+    ranged = rows.withColumn("range", _range_of(F.col("key"), _splitters(rows, width * width, total), width))
     totals = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
-    mean = F.sum("bytes").over(Window.partitionBy()) / (RANGE_STEPS * RANGE_STEPS)
+    mean = F.sum("bytes").over(Window.partitionBy()) / (width * width)
     pieces = totals.select("range", F.when(F.col("bytes") > OVERFULL * mean, F.ceil(F.col("bytes") / mean)).otherwise(1).cast("int").alias("pieces"))
     cut = (ranged.join(F.broadcast(pieces), "range")
            .withColumn("piece", F.pmod(F.xxhash64("id", F.lit("piece")), F.col("pieces")).cast("int")).drop("pieces"))

@@ -167,6 +167,15 @@ def test_shards_are_even_and_whole(odd_docs):
     assert all(r["size"] == len(texts[r.doc_id]) + 1 and r.text_crc32 == zlib.crc32(texts[r.doc_id]) for r in found)
 
 
+def test_more_ranges_for_more_rows_keep_shards_even(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 2)
+    docs = spark.range(800).selectExpr("id AS doc_id", "repeat('x', CAST(id % 50 AS INT)) || id % 400 AS text")
+    found = sharding.shard(docs, 4).toPandas()
+    assert len(found) == 800 and found.groupby("shard")["size"].sum().agg(lambda s: s.max() - s.min()) <= 110
+    assert all(sorted(g) == list(range(len(g))) for _, g in found.groupby("shard")["slot"])
+    assert (found.groupby("text_crc32")["shard"].nunique() > 1).sum() <= 3
+
+
 def test_copies_of_one_text_fill_several_shards(spark):
     docs = spark.range(3000).selectExpr("id doc_id", "if(id % 3 = 0, 'the same text', concat('text ', id)) text")
     sizes = [r["bytes"] for r in sharding.shard(docs, 8).groupBy("shard").agg({"size": "sum"}).toDF("shard", "bytes").collect()]
