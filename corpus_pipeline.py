@@ -15,6 +15,9 @@ from statframe.llm import decontamination, language, near_duplicates, packing, p
 from statframe.llm.storage import Workspace
 from statframe.sources.tables import read_table
 
+NEAR_PERCENT = 80
+"""Documents that share this part of their word shingles are near duplicates."""
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; texts without one are dropped."""
@@ -24,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    repeats = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    repeats = near_duplicates.near_duplicates(docs, percent=NEAR_PERCENT).where(~F.col("kept")).select("doc_id")
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 

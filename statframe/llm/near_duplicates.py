@@ -30,8 +30,8 @@ from statframe.sources.tables import read_table
 SHINGLE_WORDS = 5
 PLACES = 256
 """Places of a signature; a power of two, so that odd steps visit every place."""
-BANDS = 32
-"""Bands of 8 places. Two sets that share 85% of their union miss all bands with a chance of 4 in 100,000."""
+MISSED = 5e-5
+"""Highest chance that two sets just at the threshold share no band."""
 BLOCK_SHINGLES = 1_000_000
 """Shingles compared in one task; larger groups are compared block by block."""
 SPREAD = 16
@@ -83,8 +83,16 @@ def signatures(shingles: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return signature.reshape(sets, PLACES)
 
 
-def _describe(key: str, text: str):
+def band_places(percent: int) -> int:
+    """Places of a band: as many as find two sets that share ``percent`` of their union but for a chance of ``MISSED``."""
+    missed = lambda places: (1 - (percent / 100) ** places) ** (PLACES // places)
+    return max((n for n in range(1, PLACES + 1) if missed(n) <= MISSED), default=1)
+
+
+def _describe(key: str, text: str, percent: int):
     """Rows of key, set size, set identity and band keys."""
+    width = band_places(percent)
+    bands = PLACES // width
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, text):
@@ -94,13 +102,13 @@ def _describe(key: str, text: str):
             np.cumsum(mix(shingles + np.uint64(1)), out=sums[0, 1:])
             np.cumsum(mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)), out=sums[1, 1:])
             same = (sums[:, begin[1:]] - sums[:, begin[:-1]]).view(np.int64)
-            places = signatures(shingles, begin).astype(np.uint64).reshape(len(size), BANDS, -1)
-            keys = np.zeros((len(size), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for k in range(places.shape[2]):
+            places = signatures(shingles, begin)[:, : bands * width].astype(np.uint64).reshape(len(size), bands, width)
+            keys = np.zeros((len(size), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
+            for k in range(width):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + places[:, :, k])
             yield pa.RecordBatch.from_arrays(
                 [rows.column(key), pa.array(size, pa.int64()), pa.array(same[0]), pa.array(same[1]),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * BANDS, pa.int32()), pa.array(keys.view(np.int64).ravel()))],
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * bands, pa.int32()), pa.array(keys.view(np.int64).ravel()))],
                 names=["id", "n_shingles", "same_a", "same_b", "bands"])
 
     return describe
@@ -172,7 +180,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     source = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     schema = T.StructType([T.StructField("id", kind), *(T.StructField(c, T.LongType()) for c in ("n_shingles", "same_a", "same_b")),
                            T.StructField("bands", T.ArrayType(T.LongType()))])
-    described = work.keep(source.mapInArrow(_describe("id", "text"), schema))
+    described = work.keep(source.mapInArrow(_describe("id", "text", percent), schema))
     same = ["n_shingles", "same_a", "same_b"]
     sets = work.keep(described.where("n_shingles > 0").groupBy(*same)
                      .agg(F.min(F.struct("id", "bands")).alias("one"), F.count("*").alias("copies"))

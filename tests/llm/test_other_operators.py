@@ -87,6 +87,21 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() <= docs.count()
 
 
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def documents(spark, rows):
+    """Documents of (id, text, language)."""
+    return spark.createDataFrame([(i, text, lang, "a", len(text)) for i, text, lang in rows], DOCUMENT)
+
+
+def test_pipeline_drops_documents_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    docs = documents(spark, [(1, " ".join(words), "en"), (2, " ".join(words[:86]), "en"), (3, " ".join(words[:70]), "en")])
+    # 82 of 100 shingles are shared by 1 and 2, 66 of 82 by 2 and 3.
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, data_dir):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "some words here", None, None, 15), (4, "some words here", "en", "a", 15), (None, "other text", "en", None, 3)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"

@@ -91,6 +91,12 @@ def test_signatures_estimate_the_shared_part():
     assert abs((places[0] == places[1]).mean() - 800 / 1200) < 0.12
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_find_pairs_at_any_threshold(percent):
+    places = near_duplicates.band_places(percent)
+    assert (1 - (percent / 100) ** places) ** (near_duplicates.PLACES // places) <= 5e-5
+
+
 def test_tokens_match_the_tokenizer_and_pieces_tile_sequences(odd_docs):
     from tokenizers import Tokenizer
 
