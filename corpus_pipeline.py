@@ -20,8 +20,14 @@ NEAR_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text; texts without one are dropped."""
-    found = language.identify(docs, language.learn(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Set ``lang`` to the language found in the text; texts without one are dropped.
+
+    Where no document has a language to learn from, all texts with a letter stay as they are.
+    """
+    parser = language.learn(docs)
+    if parser is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, parser).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

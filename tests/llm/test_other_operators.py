@@ -102,6 +102,12 @@ def test_pipeline_drops_documents_that_share_four_fifths(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [1]
 
 
+def test_pipeline_keeps_documents_without_any_labels(spark):
+    docs = documents(spark, [(1, "some words here", None), (2, "élan", None), (3, "12 - 34", None), (4, "", None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (2, None)]
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, data_dir):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "some words here", None, None, 15), (4, "some words here", "en", "a", 15), (None, "other text", "en", None, 3)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
