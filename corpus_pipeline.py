@@ -32,9 +32,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    repeats = near_duplicates.near_duplicates(docs, percent=NEAR_PERCENT).where(~F.col("kept")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, one with the smallest id.
+
+    Rows are numbered and stored first, since several may have the same id.
+    """
+    rows = Workspace(spark, "numbered-documents").keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicates(rows, "_row", percent=NEAR_PERCENT).select("_row", "component_id")
+    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -102,6 +102,12 @@ def test_pipeline_drops_documents_that_share_four_fifths(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [1]
 
 
+def test_pipeline_tells_rows_of_one_id_apart(spark):
+    docs = documents(spark, [(3, "told twice", "en"), (1, "told twice", "en"), (1, "told twice", "en"), (2, "told twice", "en"), (2, "told once", "en")])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.repartition(3), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, "told twice"), (2, "told once")]
+
+
 def test_pipeline_keeps_documents_without_any_labels(spark):
     docs = documents(spark, [(1, "some words here", None), (2, "élan", None), (3, "12 - 34", None), (4, "", None)])
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
