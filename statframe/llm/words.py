@@ -30,10 +30,11 @@ class Words(NamedTuple):
     """Index of each text's first word, and the number of words at the end."""
 
 
-def byte_table(separators: bytes) -> np.ndarray:
-    """Byte to value: 0 for ``separators``, one value for both cases of A-Z."""
+def byte_table(separators: bytes, fold: bool = True) -> np.ndarray:
+    """Byte to value: 0 for ``separators``, one value for both cases of A-Z unless ``fold`` is false."""
     table = np.arange(1, 257, dtype=np.uint64)
-    table[65:91] = table[97:123]
+    if fold:
+        table[65:91] = table[97:123]
     table[np.frombuffer(separators, np.uint8)] = 0
     return table
 
