@@ -20,6 +20,7 @@ from statframe.functions.distributions import (
     normal_two_sided,
     student_two_sided,
 )
+from statframe.operators import ordered
 from statframe.operators.describe import column_names, long_values, q
 
 
@@ -77,14 +78,15 @@ def chi_square_test(df: DataFrame, features: Sequence[str], label: str) -> DataF
 
     Each distinct numeric value is a category; rows where the feature is
     NULL or NaN or the label is NULL are left out of that feature's test.
+    A feature without any other row has one result row of NULLs.
     The label is never tested against itself.
     """
-    entries = [
-        F.struct(F.lit(f).alias("feature"), clean_number(q(f)).alias("category")) for f in features if f != label
-    ]
+    tested = [f for f in features if f != label]
+    entries = [F.struct(F.lit(f).alias("feature"), clean_number(q(f)).alias("category")) for f in tested]
     long = df.select(q(label).alias("label"), F.inline(F.array(*entries)))
     long = long.where(F.col("category").isNotNull() & F.col("label").isNotNull())
-    return chi_square_test_long(long)
+    names = column_names(df, tested).withColumnRenamed("column_name", "feature")
+    return names.join(chi_square_test_long(long), "feature", "left")
 
 
 # ---------------------------------------------------------------- two-sample tests
@@ -271,3 +273,42 @@ def anova(df: DataFrame, cols: Sequence[str], group: str, alpha: float = 0.05) -
     return significance(out, alpha).select(
         "column_name", "n", "n_groups", "dof_between", "dof_within", "statistic", "p_value", "eta_squared", "reject_null"
     )
+
+
+# ---------------------------------------------------------------- rank tests
+
+
+def rank_test(df: DataFrame, cols: Sequence[str], group: str, labels: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """Kruskal-Wallis test of every column between the groups named in ``labels``.
+
+    Returns ``column_name, n, n_groups, statistic, dof, p_value, reject_null``, one
+    row per column. Equal values share the mean of their ranks, and the statistic
+    is corrected for them. With fewer than two groups, or one value only, there is
+    nothing to compare and the columns after n_groups are NULL. NULL and NaN values
+    and rows of other groups are left out.
+
+    Equal values are counted first. Their ranks come from one scan over the
+    distinct values of all columns, so no column has to fit in one task.
+    """
+    held = [f"_held{i}" for i in range(len(labels))]
+    counts = [F.count_if(q(group) == F.lit(label)).alias(c) for c, label in zip(held, labels)]
+    values = long_values(df.where(q(group).isin(*labels)), cols, [group]).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"), *counts)
+    ranked = ordered.running(values, ["column_name", "value"], sums={"_upto": "_n"}).withColumn("_rank", F.col("_upto") - (F.col("_n") - 1) / 2)
+    size = F.col("_n").cast("double")
+    sums = ranked.groupBy("column_name").agg(
+        F.sum("_n").alias("n"), F.min(F.col("_upto") - F.col("_n")).alias("before"), F.count(F.lit(1)).alias("n_values"),
+        F.sum(size * size * size - size).alias("ties"), *(F.sum(c).alias(c) for c in held), *(F.sum(F.col(c) * F.col("_rank")).alias(f"{c}_ranks") for c in held))
+    n = F.col("n").cast("double")
+    spread, n_groups = F.lit(0.0), F.lit(0).cast("bigint")
+    for c in held:
+        # How far the group's mean rank lies from that of all values.
+        off = F.try_divide(F.col(f"{c}_ranks"), F.col(c)) - F.col("before") - (n + 1) / 2
+        spread += F.coalesce(F.col(c) * off * off, F.lit(0.0))
+        n_groups += (F.col(c) > 0).cast("bigint")
+    tested = (n_groups > 1) & (F.col("n_values") > 1)
+    statistic = 12 / (n * (n + 1)) * spread / (1 - F.col("ties") / (n * n * n - n))
+    result = sums.select("column_name", "n", n_groups.alias("n_groups"), F.when(tested, statistic).alias("statistic"), F.when(tested, n_groups - 1).alias("dof"))
+    result = result.withColumn("p_value", F.when(F.col("dof").isNotNull(), chi_square_upper_tail(F.col("statistic"), F.col("dof"))))
+    zero = F.lit(0).cast("bigint")
+    full = column_names(df, cols).join(result, "column_name", "left").withColumns({"n": F.coalesce("n", zero), "n_groups": F.coalesce("n_groups", zero)})
+    return significance(full, alpha)
