@@ -74,3 +74,8 @@ def known_species_t_tests(spark: SparkSession, folder: str) -> DataFrame:
 def species_anova(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each measure differs between the species, and how much of its spread they explain."""
     return inference.anova(tables.measurements(spark, folder, [*MEASURES, "species"]), MEASURES, "species", ALPHA)
+
+
+def species_rank_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each measure differs between the three species, by ranks, so that outliers do no harm."""
+    return inference.rank_test(tables.measurements(spark, folder, [*MEASURES, "species"]), MEASURES, "species", quality.SPECIES_LABELS, ALPHA)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.operators import describe, quality, rows
+from statframe.operators import components, describe, quality, rows
 from statframe.sources import tables, workspace
 from statframe.sources.tables import MEASURES
 
@@ -419,3 +419,12 @@ SELECT m.specimen_id, m.species, m.column_name, m.v AS value, l.q1, l.q3
 FROM m JOIN l ON m.column_name = l.column_name AND m.species IS NOT DISTINCT FROM l.species
 WHERE m.v < l.q1 - 1.5 * (l.q3 - l.q1) - 1e-9 OR m.v > l.q3 + 1.5 * (l.q3 - l.q1) + 1e-9
 """
+
+
+def measurement_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Principal components of the four measures; where each sheet lies on them is stored beside the report."""
+    df = tables.measurements(spark, folder)
+    found = components.principal_components(df, MEASURES)
+    placed = components.complete_rows(df, MEASURES).select("specimen_id", "species", *found.positions(df))
+    placed.write.parquet(f"{workspace.run_folder(spark, 'measurement_components')}/positions")
+    return found.table(df)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.plans import classifiers
+from statframe.plans.shopping import in_log
 from statframe.sources import tables, workspace
 from statframe.sources.tables import MEASURES
 from statframe.streaming import jobs
@@ -67,6 +68,22 @@ def stream_score_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/scored").select(*keep, F.col("prediction"))
 
 
+def stream_cart_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item put in a cart: when it was bought, and whether it was left for a day. Carts left are reported as the stream runs."""
+    base = workspace.run_folder(spark, "stream_cart_outcomes")
+    events = in_log(_events(spark, folder)).where("itemid is not null")
+    jobs.run(jobs.follow_carts(events, f"{base}/updates", f"{base}/reports", f"{base}/checkpoint"))
+    return jobs.cart_outcomes(spark, f"{base}/updates").withColumnRenamed("left_alone", "left_a_day")
+
+
+STREAM_CART_OUTCOMES_SQL = """
+WITH e AS (SELECT * FROM visitor_events WHERE itemid IS NOT NULL AND timestamp >= 1772409600000 AND timestamp < 1782777600000),
+c AS (SELECT DISTINCT visitorid, itemid, timestamp AS cart_ms FROM e WHERE event = 'addtocart'),
+b AS (SELECT *, (SELECT min(timestamp) FROM e WHERE event = 'transaction' AND e.visitorid = c.visitorid AND e.itemid = c.itemid
+                 AND timestamp >= cart_ms) AS bought_ms FROM c)
+SELECT *, coalesce(bought_ms - cart_ms > 86400000, true) AND (SELECT max(timestamp) FROM e) - cart_ms > 86400000 FROM b
+"""
+
 STREAM_EVENT_COUNTS_SQL = "SELECT event, count(*) AS n FROM visitor_events GROUP BY event"
 
 STREAM_VISITOR_ACTIVITY_SQL = """

@@ -287,3 +287,52 @@ def score_stream(events: DataFrame, model_path: str, out: str, checkpoint: str,
         .start()
     )
 
+
+# ---------------------------------------------------------------- carts and their purchases
+
+
+def follow_carts(events: DataFrame, updates: str, reports: str, checkpoint: str, patience: int = 86_400_000) -> StreamingQuery:
+    """Match carts with purchases as both arrive, and report each cart left alone for ``patience`` ms once.
+
+    Takes the columns visitorid, itemid, timestamp and event. The moments at
+    which a visitor put an item in the cart or bought it are the checkpointed
+    state, together with the latest time of all rows, so rows count however late
+    they arrive. After each batch the pairs it touched are appended under
+    ``updates/batch_id=<id>``, and carts newly found to be left under
+    ``reports/batch_id=<id>``; a replayed batch replaces both. Read the
+    corrected outcomes with :func:`cart_outcomes`.
+    """
+    time = F.col("timestamp")
+    entry = lambda of, cart, bought, clock: F.struct(
+        *(F.when(of, F.col(c)).alias(c) for c in ("visitorid", "itemid")), cart.alias("cart"), bought.alias("bought"), clock.alias("clock"))
+    never = F.lit(None).cast("bigint")
+    pair = entry(F.lit(True), F.when(F.col("event") == "addtocart", time), F.when(F.col("event") == "transaction", time), never)
+    # One more row, of no visitor, carries the latest time seen.
+    clock = entry(F.lit(False), never, never, time)
+    rows = events.select(F.inline(F.when(F.col("event").isin("addtocart", "transaction"), F.array(pair, clock)).otherwise(F.array(clock))))
+    state = rows.groupBy("visitorid", "itemid").agg(F.collect_set("cart").alias("carts"), F.collect_set("bought").alias("purchases"), F.max("clock").alias("clock"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        left = cart_outcomes(spark, updates, patience).where("left_alone").select("visitorid", "itemid", "cart_ms")
+        if batch_id:
+            reported = spark.read.parquet(reports).where(F.col("batch_id") < batch_id)
+            left = left.join(reported, ["visitorid", "itemid", "cart_ms"], "left_anti")
+        left.write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
+
+    return _start(state, checkpoint, "update", write)
+
+
+def cart_outcomes(spark: SparkSession, updates: str, patience: int = 86_400_000) -> DataFrame:
+    """``visitorid, itemid, cart_ms, bought_ms, left_alone`` of every cart that :func:`follow_carts` has seen so far.
+
+    bought_ms is the first purchase from then on, NULL if there is none. A cart
+    is left alone if more than ``patience`` passed without one.
+    """
+    table = read_upserted(spark, updates, ["visitorid", "itemid"], ["carts", "purchases", "clock"])
+    now = table.where("visitorid is null").select(F.max("clock")).scalar()
+    carts = table.where("visitorid is not null").select("visitorid", "itemid", "purchases", F.explode("carts").alias("cart_ms"))
+    found = carts.withColumn("bought_ms", F.array_min(F.filter("purchases", lambda p: p >= F.col("cart_ms")))).drop("purchases")
+    late = F.coalesce(F.col("bought_ms") - F.col("cart_ms") > patience, F.lit(True))
+    return found.withColumn("left_alone", late & (now - F.col("cart_ms") > patience))

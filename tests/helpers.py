@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ["flower_measurements", "visitor_events", "activity_profiles", "csv_lines"]
+TABLES = ["flower_measurements", "visitor_events", "activity_profiles", "csv_lines",
+          "region", "nation", "customer", "part", "orders", "lineitem"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_rows_equal, duck, rows
-from statframe.plans import classifiers, clustering, event_log, measurements, shopping, streams
+from statframe.plans import classifiers, clustering, event_log, measurements, orders, shopping, streams, visits
 
 CASES = [
     (measurements.class_counts, measurements.CLASS_COUNTS_SQL),
@@ -29,6 +29,12 @@ CASES = [
     (shopping.abandoned_carts, shopping.ABANDONED_CARTS_SQL),
     (shopping.items_bought_together, shopping.ITEMS_BOUGHT_TOGETHER_SQL),
     (shopping.daily_visitor_growth, shopping.DAILY_VISITOR_GROWTH_SQL),
+    (orders.running_order_value, orders.RUNNING_ORDER_VALUE_SQL),
+    (orders.revenue_cube, orders.REVENUE_CUBE_SQL),
+    (visits.purchase_last_view, visits.PURCHASE_LAST_VIEW_SQL),
+    (visits.purchase_funnel, visits.PURCHASE_FUNNEL_SQL),
+    (visits.shared_item_sessions, visits.SHARED_ITEM_SESSIONS_SQL),
+    (visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
     (event_log.epoch_to_timestamp, event_log.EPOCH_TO_TIMESTAMP_SQL),
     (event_log.event_time_features, event_log.EVENT_TIME_FEATURES_SQL),
     (event_log.event_time_profile, event_log.EVENT_TIME_PROFILE_SQL),
@@ -43,6 +49,7 @@ CASES = [
     (clustering.kmeans_cost, clustering.KMEANS_COST_SQL),
     (clustering.kmeans_distance_sum, clustering.KMEANS_DISTANCE_SUM_SQL),
     (classifiers.naive_bayes_model_terms, classifiers.NAIVE_BAYES_MODEL_TERMS_SQL),
+    (streams.stream_cart_outcomes, streams.STREAM_CART_OUTCOMES_SQL),
     (streams.stream_event_counts, streams.STREAM_EVENT_COUNTS_SQL),
     (streams.stream_visitor_activity, streams.STREAM_VISITOR_ACTIVITY_SQL),
     (streams.stream_measurement_moments, streams.STREAM_MEASUREMENT_MOMENTS_SQL),

@@ -173,3 +173,23 @@ def test_other_streams_survive_a_restart(spark, scratch):
     assert spark.read.parquet(f"{scratch}/hourly").agg(F.sum("n")).first()[0] == len(all_rows())
     scored = spark.read.parquet(f"{scratch}/scored").select("timestamp", "visitorid", "event", "itemid").collect()
     assert sorted(map(tuple, scored), key=str) == sorted((r[:4] for r in all_rows() if r[3]), key=str)
+
+
+def test_carts_and_purchases_meet_in_any_order(spark, scratch):
+    day = 86_400_000
+    # Made-up carts: 1 is bought late, 2 never, 3 in time but reported late, 4 stands too short to tell.
+    batches = [
+        [(0, 1, "addtocart", 7), (0, 2, "addtocart", 7), (5, 2, "addtocart", 7), (5, 2, "addtocart", 7), (0, 3, "addtocart", 8)],
+        [(2 * day, 9, "view", 7)],
+        [(day + 1, 1, "transaction", 7), (9, 3, "transaction", 8), (2 * day, 4, "addtocart", 7), (2 * day, 2, None, 7)],
+        [(2 * day + 5, 2, "transaction", 8)],
+    ]
+    src = f"{scratch}/events"
+    for batch in batches:
+        write_batches(spark, src, [[(t, v, event, item, None) for t, v, event, item in batch]])
+        # Started again each time, on the same checkpoint.
+        jobs.run(jobs.follow_carts(jobs.file_stream(spark, src, 1), f"{scratch}/updates", f"{scratch}/reports", f"{scratch}/ck"))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.cart_outcomes(spark, f"{scratch}/updates").collect()}
+    assert got == {(1, 7, 0): (day + 1, True), (2, 7, 0): (None, True), (2, 7, 5): (None, True), (3, 8, 0): (9, False), (4, 7, 2 * day): (None, False)}
+    reported = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/reports").select("visitorid", "itemid", "cart_ms", "batch_id").collect())
+    assert reported == [(1, 7, 0, 1), (2, 7, 0, 1), (2, 7, 5, 1), (3, 8, 0, 1)]
