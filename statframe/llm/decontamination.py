@@ -8,18 +8,21 @@ patterns with that pair compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statframe.llm.storage import Workspace
 from statframe.sources.tables import read_table
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 16 << 20
-"""Benchmark text searched for in one pass; a larger benchmark takes several passes."""
+BLOCK_BYTES = 4 << 20
+"""Benchmark text searched for in one pass, about; a larger benchmark takes several passes."""
 
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
@@ -66,25 +69,35 @@ class WordSearch:
 
 
 def item_windows(items: Iterable[tuple[object, str | None]], size: int = WINDOW_WORDS) -> dict[tuple[bytes, ...], list]:
-    """Every run of ``size`` words of each item, or the whole item if it is shorter, with the items that hold it."""
+    """Every run of ``size`` words of each item, or the whole item if it is shorter, with the items that hold it. An item without a name is in no list."""
     found: dict[tuple[bytes, ...], list] = {}
     for item, text in items:
         words = words_of(text)
         for window in {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else ():
-            found.setdefault(window, []).append(item)
+            found.setdefault(window, []).extend([item] if item is not None else [])
     return found
 
 
-def _blocks(items: DataFrame) -> Iterator[list]:
-    """The benchmark in lists of bounded size, read one partition at a time."""
-    block, held = [], 0
-    for item, text in items.toLocalIterator():
-        block.append((item, text))
-        held += len(text or "")
-        if held > BLOCK_BYTES:
-            yield block
-            block, held = [], 0
-    yield block
+def _blocks(items: DataFrame) -> list[str]:
+    """Store the benchmark (``item``, ``text``) in folders of bounded size, which the tasks read themselves."""
+    total = items.select(F.sum(F.octet_length("text"))).head()[0] or 0
+    count = total // BLOCK_BYTES + 1
+    path = f"{Workspace(items.sparkSession, 'benchmark').folder}/blocks"
+    block = F.pmod(F.xxhash64("item", "text"), F.lit(count))
+    items.withColumn("block", block).repartition(count, "block").write.partitionBy("block").parquet(path)
+    return [f"{path}/block={k}" for k in range(count)]
+
+
+@lru_cache(maxsize=1)
+def _searches(path: str) -> list[WordSearch]:
+    """Searches for the windows of one block, whole windows and shorter items apart. A task's process keeps the last ones."""
+    store, folder = fs.FileSystem.from_uri(path)
+    if store.get_file_info(folder).type == fs.FileType.NotFound:
+        return []
+    table = pq.read_table(folder, columns=["item", "text"], filesystem=store, partitioning=None)
+    windows = item_windows(zip(table["item"].to_pylist(), table["text"].to_pylist()))
+    by_size = [{p: i for p, i in windows.items() if (len(p) == WINDOW_WORDS) == full} for full in (True, False)]
+    return [WordSearch(patterns) for patterns in by_size if patterns]
 
 
 def mark_passages(docs: DataFrame, items: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
@@ -94,22 +107,21 @@ def mark_passages(docs: DataFrame, items: DataFrame, text: str = "text", item: s
     an occurrence of ten consecutive item words (or of a whole shorter item),
     merged and in order; ``hit_items``, the ids of those items as sorted
     strings. Columns of these names are replaced. Null texts have no words and
-    null or wordless items nothing to find.
+    null or wordless items nothing to find. Passages of an item with a null id are
+    hits as well, but no id is listed for them.
     """
     rest = [c for c in docs.columns if c not in ("n_words", "hits", "hit_items")]
     span = "array<struct<first:int,after:int>>"
     marked = docs.select(*rest, F.lit(0).cast("long").alias("n_words"), F.array().cast(span).alias("hits"),
                          F.array().cast("array<string>").alias("hit_items"))
-    for block in _blocks(items.select(F.col(item).cast("string"), F.col(item_text).cast("string"))):
-        marked = marked.mapInArrow(_search(item_windows(block), text), marked.schema)
+    for block in _blocks(items.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("string").alias("text"))):
+        marked = marked.mapInArrow(_search(block, text), marked.schema)
     return marked
 
 
-def _search(windows: dict, text: str):
-    by_size = [{p: i for p, i in windows.items() if (len(p) == WINDOW_WORDS) == full} for full in (True, False)]
-
+def _search(block: str, text: str):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = [WordSearch(patterns) for patterns in by_size if patterns]
+        searches = _searches(block)
         for batch in batches:
             counts, hits, items = [], [], []
             names = batch.schema.names

@@ -9,6 +9,7 @@ is unlikely that a better vector lies further out.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,22 +19,30 @@ from pyspark.sql import functions as F
 from statframe.llm.storage import Workspace
 from statframe.sources.tables import read_table
 
-PROJECTED = 12
+PROJECTED = 24
 """Dimensions of the index; even, for the closed form of the chi-square distribution."""
-CONFIDENCE = 0.98
+CONFIDENCE = 0.93
 """Chance with which a vector as near as the last one kept must already have been seen."""
 LEAF = 64
 """Vectors in a leaf of the tree."""
 STEP = 32
-"""Leaves verified between two stopping tests."""
+"""Leaves opened first; each further time as many are opened as before."""
+CHUNK = 512
+"""Vectors verified between two stopping tests."""
+ROUNDING = 1e-9
+"""Scores closer than this, times both lengths, are told apart only when they are added up exactly."""
 BLOCK_VECTORS = 10_000
 BLOCK_QUERIES = 5_000
 
 
-def chi_square(x: np.ndarray) -> np.ndarray:
-    """Distribution function of chi-square with ``PROJECTED`` degrees of freedom."""
-    half = np.minimum(x, 1e4) / 2
-    return 1 - np.exp(-half) * sum(half**i / math.factorial(i) for i in range(PROJECTED // 2))
+def chi_square_quantile(share: float, freedom: int) -> float:
+    """Where the chi-square distribution function with an even number of degrees of freedom reaches ``share``."""
+    reached = lambda x: 1 - math.exp(-x / 2) * sum((x / 2) ** i / math.factorial(i) for i in range(freedom // 2))
+    low, high = 0.0, 20.0 * freedom
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if reached(middle) < share else (low, middle)
+    return high
 
 
 def tree_leaves(points: np.ndarray) -> list[np.ndarray]:
@@ -64,28 +73,48 @@ class Index:
         points = np.column_stack([self.vectors, rest]) @ self.axes
         leaves = tree_leaves(points)
         self.order = np.concatenate(leaves)
+        self.points = points[self.order]
         self.ends = np.cumsum([len(x) for x in leaves])
+        self.starts = self.ends - np.diff(self.ends, prepend=0)
         self.low = np.array([points[x].min(0) for x in leaves])
         self.high = np.array([points[x].max(0) for x in leaves])
-        self.starts = self.ends - np.diff(self.ends, prepend=0)
+        self.reach = chi_square_quantile(CONFIDENCE, PROJECTED)
+        self.verified = 0
 
-    def nearest(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, float]]:
-        """The ``k`` ids with the largest inner products, without ``own``; ties go to the smaller id."""
-        scaled = query * (self.longest / np.linalg.norm(query))
-        point = scaled @ self.axes[:-1]
+    def by_distance(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and squared distances of projected neighbours, nearest first, in chunks.
+
+        Leaves are opened in order of their nearest corner. A point is passed on
+        when no closed leaf can hold a nearer one.
+        """
         far = (np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(1)
         turn = np.argsort(far)
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(turn), STEP):
-            # k + 1 vectors are kept, as one of them may be the query's own
-            if len(scores) > k:
-                distance = 2 * self.longest**2 - 2 * (scores.min() * self.longest / np.linalg.norm(query))
-                if distance <= 0 or chi_square(far[turn[at]] / distance) >= CONFIDENCE:
-                    break
-            new = np.concatenate([self.order[self.starts[x] : self.ends[x]] for x in turn[at : at + STEP]])
+        rows, away = np.zeros(0, np.int64), np.zeros(0)
+        at, after = 0, STEP
+        while at < len(turn):
+            places = np.concatenate([np.arange(self.starts[x], self.ends[x]) for x in turn[at:after]])
+            rows, away = np.concatenate([rows, self.order[places]]), np.concatenate([away, ((self.points[places] - point) ** 2).sum(1)])
+            ready = away <= (far[turn[after]] if after < len(turn) else np.inf)
+            at, after = after, 2 * after
+            if ready.any():
+                sorted_ = np.flatnonzero(ready)[np.argsort(away[ready])]
+                for k in range(0, len(sorted_), CHUNK):
+                    yield rows[sorted_[k : k + CHUNK]], away[sorted_[k : k + CHUNK]]
+                rows, away = rows[~ready], away[~ready]
+
+    def nearest(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, float]]:
+        """The ``k`` ids with the largest inner products, without ``own``; ties among the vectors seen go to the smaller id."""
+        length = np.linalg.norm(query)
+        rows, scores, least = np.zeros(0, np.int64), np.zeros(0), -np.inf
+        for new, away in self.by_distance((query * (self.longest / length)) @ self.axes[:-1]):
+            if away[0] >= self.reach * 2 * (self.longest**2 - least * self.longest / length):
+                break
+            self.verified += len(new)
             rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.vectors[new] @ query])
-            if len(rows) > k + 1:
-                best = np.argpartition(-scores, k)[: k + 1]
+            if len(rows) > k:
+                # k + 1 vectors are kept, as one of them may be the query's own, and all that tie with the last.
+                least = np.partition(scores, -k - 1)[-k - 1]
+                best = scores >= least - ROUNDING * self.longest * length
                 rows, scores = rows[best], scores[best]
         found = [(-math.fsum((self.vectors[r] * query).tolist()), i) for r in rows for i in self.ids[r][: k + 1].tolist() if i != own]
         return [(i, -s) for s, i in sorted(found)[:k]]
@@ -95,7 +124,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
     """The ``k`` vectors with the largest inner product for each query, without the query's own.
 
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score`` (the inner
-    product in double precision); ties go to the smaller key. Vectors that are
+    product in double precision); ties among the vectors seen go to the smaller key. Vectors that are
     null, zero, or hold null or non-finite components take no part, nor do those
     of another length than most. Keys are integers. Every vector is indexed, in
     blocks of rows dealt by key; each block answers all queries, and the best of

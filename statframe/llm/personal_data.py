@@ -3,8 +3,9 @@
 The patterns find well-formed e-mail addresses, IP addresses, card and phone
 numbers. The same data often returns in the text in a form that no pattern
 accepts, such as a phone number without its country code. The field links each
-such token to its neighbours and to equal tokens anywhere in the document, and
-message passing carries what is known of one to the others.
+such token to its neighbours and to the first token of the document that is equal
+or ends in the same digits, and message passing carries what is known of one to
+the others.
 """
 
 from __future__ import annotations
@@ -24,13 +25,17 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 2000
 """Documents with digits or @ signs that the field is fitted to."""
 SAMPLE_CHARS = 50_000
-"""Longer documents are not sampled."""
+"""Characters that a sampled document gives, from a place that its hash decides."""
 CERTAIN = 0.9
 """A token is personal data from this probability."""
-SWEEPS = 8
-"""Rounds of message passing."""
+SWEEPS = 50
+"""Most rounds of message passing,"""
+SETTLED = 1e-4
+"""which end when no message changes by more than this."""
 SAME_CHARS = 4
-"""Tokens count as repeated if they share at least this many letters and digits."""
+"""Tokens count as repeated if they share at least this many letters and digits,"""
+SAME_DIGITS = 7
+"""or if they end in this many equal digits."""
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,6 +46,12 @@ _MARK = re.compile(r"[0-9@]")
 _TOKEN_END = re.compile(r"\s|\Z")
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or "0") < 256
+
+
 def _luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return total % 10 == 0
@@ -64,7 +75,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Well-formed personal data as (start, kind, end), in order; kinds are found independently and may overlap."""
     found = [(a, 0, b) for a, b in _emails(text)]
     if _MARK.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m.groups())]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(map(_is_byte, m.groups()))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and _luhn(digits):
@@ -101,7 +112,7 @@ class Graph:
         self.places: list[tuple[int, int, int]] = []
         shapes, state, near, skip = [], [], [], []
         for row, (text, known) in enumerate(zip(texts, spans)):
-            last: dict[str, int] = {}
+            first: dict[str, int] = {}
             at, previous = 0, None
             for start, end in _tokens(text) if text else ():
                 node, word = len(state), text[start:end]
@@ -115,10 +126,9 @@ class Graph:
                     near.append((node - 1, node))
                 previous = end
                 key = "".join(filter(str.isalnum, word)).lower()
-                if len(key) >= SAME_CHARS:
-                    if key in last:
-                        skip.append((last[key], node))
-                    last[key] = node
+                digits = "".join(filter(str.isdigit, key))
+                same = [first.setdefault(k, node) for k, size in ((key, SAME_CHARS), ("…" + digits[-SAME_DIGITS:], SAME_DIGITS + 1)) if len(k) >= size]
+                skip += [(other, node) for other in set(same) - {node}]
         self.shapes = np.array(shapes, float).reshape(len(state), len(_shape("0")))
         self.state = np.array(state, int)
         self.links = [np.array(x, int).reshape(-1, 2) for x in (near, skip)]
@@ -167,21 +177,25 @@ class SkipChainField:
             heard = belief[source] - sent[back]
             heard = np.exp(heard - heard.max(1, keepdims=True))
             message = np.einsum("es,est->et", heard, pairs)
-            sent = 0.5 * sent + 0.5 * np.log(message / message.sum(1, keepdims=True) + 1e-12)
+            change = np.log(message / message.sum(1, keepdims=True) + 1e-12) - sent
+            sent = sent + 0.5 * change
             belief = np.log(own + 1e-12)
             np.add.at(belief, target, sent)
+            if np.abs(change).max() < SETTLED:
+                break
         belief = np.exp(belief - belief.max(1, keepdims=True))
         return belief / belief.sum(1, keepdims=True)
 
 
 def learn(docs: DataFrame, text: str = "text") -> SkipChainField:
-    """Fit the field to at most ``SAMPLE_ROWS`` different texts that hold digits or @ signs, picked by a hash of the text."""
+    """Fit the field to parts of at most ``SAMPLE_ROWS`` different texts that hold digits or @ signs, picked by a hash of the text."""
     body = F.col(text).cast("string")
-    marked = (docs.select(body.alias("body")).where(F.col("body").rlike("[0-9@]") & (F.length("body") <= SAMPLE_CHARS))
-              .withColumn("draw", F.xxhash64("body")))
+    marked = docs.select(body.alias("body")).where(F.col("body").rlike("[0-9@]")).withColumn("draw", F.xxhash64("body"))
+    start = 1 + F.pmod("draw", F.greatest(F.lit(1), F.length("body") - SAMPLE_CHARS + 1))
+    part = F.substr("body", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("body")
     # Only hashes travel until the last one sampled is known.
     draws = [r["draw"] for r in marked.select("draw").distinct().orderBy("draw").limit(SAMPLE_ROWS).collect()]
-    rows = marked.where(F.col("draw") <= draws[-1]).dropDuplicates(["draw"]).orderBy("draw").collect() if draws else []
+    rows = marked.where(F.col("draw") <= draws[-1]).dropDuplicates(["draw"]).orderBy("draw").select(part).collect() if draws else []
     texts = [r["body"] for r in rows]
     return SkipChainField(Graph(texts, [pattern_spans(t) for t in texts]))
 

@@ -21,12 +21,15 @@ from statframe.sources.tables import read_table
 ARCHIVE_BYTES = 1 << 30
 """A task starts another archive file beyond this size."""
 RANGE_BYTES = 8 << 20
-"""Bytes of an archive that one task reads."""
+"""Bytes of an archive that are read at once."""
+MOST_TASKS = 20_000
+"""Tasks that share the ranges of large archives."""
 BATCH_BYTES = 8 << 20
 SPREAD = 16
 """Parts into which the pages of one payload are dealt when they look up the first of them."""
 
 _MAGIC = b"\x1f\x8b\x08"
+_PAGE = "urn:page:"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -34,15 +37,15 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page: str, url: str | None, payload: bytes, first: str | None, date: str) -> bytes:
+def _record(page: str | None, url: str | None, payload: bytes, first: str | None, date: str) -> bytes:
     """One record as a gzip member. A revisit keeps the HTTP headers and leaves the payload out."""
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    fields = ["WARC/1.1", f"WARC-Type: {'revisit' if first else 'response'}", f"WARC-Record-ID: <urn:page:{quote(page)}>", f"WARC-Date: {date}",
+    fields = ["WARC/1.1", f"WARC-Type: {'revisit' if first else 'response'}", f"WARC-Record-ID: <{_PAGE + quote(page) if page is not None else uuid.uuid4().urn}>", f"WARC-Date: {date}",
               f"WARC-Payload-Digest: sha1:{_digest(payload)}", "Content-Type: application/http;msgtype=response"]
     if url:
         fields.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}")
     if first:
-        fields += [f"WARC-Refers-To: <urn:page:{quote(first)}>", f"WARC-Profile: {_SAME_PAYLOAD}"]
+        fields += [f"WARC-Refers-To: <{_PAGE}{quote(first)}>", f"WARC-Profile: {_SAME_PAYLOAD}"]
     else:
         block += payload
     fields.append(f"Content-Length: {len(block)}")
@@ -58,7 +61,7 @@ def _parse(record: bytes, where: str) -> dict:
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if kind == "response" and (len(payload) != length or _digest(payload) != digest):
         raise ValueError(f"damaged payload in {where}")
-    name = lambda field: unquote(fields[field][10:-1]) if field in fields else None
+    name = lambda field: unquote(fields[field][1 + len(_PAGE) : -1]) if fields.get(field, "")[1:].startswith(_PAGE) else None
     return {"page": name("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": kind, "refers_to": name("WARC-Refers-To"),
             "payload_digest": digest, "payload_bytes": length, "payload": payload if kind == "response" else None}
 
@@ -77,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     Of the pages with equal payloads, the one with the smallest key is written
     as a response and the others as revisits of it. A null page has an empty
-    payload. ``folder`` is any location that Arrow's file systems reach from
+    payload. Pages with a null key are all responses, and their records name no page. ``folder`` is any location that Arrow's file systems reach from
     the executors. Each attempt of a task writes files of its own names, and
     only those of finished tasks are returned. An empty table writes nothing.
     """
@@ -173,7 +176,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, schema)
 
-    return ranges.repartition(max(1, ranges.count())).mapInArrow(
+    return ranges.repartition(min(MOST_TASKS, ranges.count()) or 1).mapInArrow(
         read, "page string, url string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary")
 
 

@@ -52,7 +52,9 @@ def test_control_strings_in_texts_come_back(spark):
     assert row.text.count(chat.TURN) == len(rows) and sum(s.loss for s in row.segments) == sum(r[2] == "assistant" for r in rows)
 
 
-def test_neighbours_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [10_000, 400])
+def test_neighbours_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", block)
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1))
     vectors[100:400] = vectors[100]
@@ -71,6 +73,29 @@ def test_neighbours_match_all_pairs(spark):
     assert neighbours.nearest_neighbours(table.where("vec_id < 0"), table.where("vec_id < 0")).count() == 0
 
 
+def test_search_reads_part_of_the_vectors():
+    vectors = np.random.default_rng(3).normal(size=(8000, 48))
+    index, right = neighbours.Index(np.arange(8000), vectors, np.sqrt((vectors**2).sum(1).max())), 0
+    for q in range(0, 8000, 80):
+        best = [i for i in np.argsort(-(vectors @ vectors[q])).tolist() if i != q][:20]
+        right += len(set(best) & {i for i, _ in index.nearest(vectors[q], q, 20)})
+    assert right >= 0.9 * 20 * 100 and index.verified < 0.75 * 8000 * 100
+
+
+def test_ties_between_different_vectors_go_to_the_smaller_id():
+    # All but the first vector score 1 with it, each in a direction of its own.
+    vectors = np.eye(200)
+    vectors[:, 0] = 1
+    index = neighbours.Index(np.arange(200), vectors, 2**0.5)
+    assert index.nearest(vectors[0], 0, 20) == [(i, 1.0) for i in range(1, 21)]
+
+
+def test_pages_without_a_key_are_archived(spark):
+    pages = spark.createDataFrame([(None, None, "same"), (None, "http://example.com", "same"), (3, None, "same"), (4, None, "same")], "page_id long, url string, html string")
+    found = warc.read_archives(warc.write_archives(pages, Workspace(spark, "test").folder)).collect()
+    assert sorted((r.page or "", r.record_type, r.refers_to) for r in found) == [("", "response", None), ("", "response", None), ("3", "response", None), ("4", "revisit", "3")]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, k) for k in range(101, 160)] + [(200, 200), (None, 3), (301, 300), (300, 301)]
     found = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark, "test")).collect())

@@ -1,6 +1,7 @@
 """Operators on texts, held against plain versions and on odd rows. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -157,10 +158,18 @@ def test_passages_match_a_plain_search(spark, odd_docs):
 def test_large_benchmarks_take_several_passes(spark, odd_docs, monkeypatch):
     bench = odd_docs.where("doc_id between 10 and 20").selectExpr("doc_id item_id", "text")
     once = decontamination.mark_passages(odd_docs, bench).orderBy("doc_id").collect()
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    size = sum(len(r.text or "") for r in bench.collect())
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", size // 5)
     assert decontamination.mark_passages(odd_docs, bench).orderBy("doc_id").collect() == once
 
 
+def test_items_without_a_name_are_found_but_not_listed(spark):
+    docs = spark.createDataFrame([(1, "so one two it is"), (2, "three")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, "one two"), (7, "one two"), (None, "three"), (None, None)], "item_id long, text string")
+    found = decontamination.mark_passages(docs, bench).orderBy("doc_id").collect()
+    assert [([tuple(h) for h in r.hits], r.hit_items) for r in found] == [([(1, 3)], ["7"]), ([(0, 1)], [])]
+
+
 def test_shards_are_even_and_whole(odd_docs):
     docs = odd_docs.where("doc_id not in (6, 7)")
     found = sharding.shard(docs, 4).collect()
@@ -265,6 +274,37 @@ def test_pattern_spans_match_plain_patterns():
         assert personal_data.pattern_spans(text) == sorted(want), text
 
 
+def test_numbers_of_any_length_are_judged():
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"{zeros}1.2.3.{zeros}") == [(0, 1, 10_006)]
+    assert personal_data.pattern_spans(f"1.2.3.{'9' * 5000}") == []
+
+
+def test_similar_tokens_are_linked():
+    """Made-up numbers, with and without a country code, and words that repeat further and further on."""
+    text = "+1-555-010-7788 x 555-010-7788 y 010-7788 z 010-7789 " + "id4x . . . " * 5
+    graph = personal_data.Graph([text], [personal_data.pattern_spans(text)])
+    assert graph.links[1].tolist() == [[0, 1], [0, 2], [4, 5], [4, 6], [4, 7], [4, 8]]
+
+
+def test_messages_equal_exact_chances_on_trees():
+    rng = np.random.default_rng(1)
+    graph = personal_data.Graph([], [])
+    graph.shapes, graph.state = rng.normal(size=(5, 3)), np.array([0, 0, 2, 0, 0])
+    graph.links = [np.array([[0, 1], [1, 2]]), np.array([[1, 3], [3, 4]])]
+    field = personal_data.SkipChainField.__new__(personal_data.SkipChainField)
+    field.weights = rng.normal(size=(3, 5))
+    field.pairs = [x + x.T for x in rng.uniform(0.1, 2, (2, 5, 5))]
+    own, exact = np.exp(graph.shapes @ field.weights), np.zeros((5, 5))
+    for states in itertools.product(range(5), repeat=5):
+        if states[2] == 2:
+            chance = np.prod([own[i, s] for i, s in enumerate(states) if i != 2])
+            for links, pair in zip(graph.links, field.pairs):
+                chance *= np.prod([pair[states[a], states[b]] for a, b in links])
+            exact[range(5), states] += chance
+    assert field.chances(graph) == pytest.approx(exact / exact.sum(1, keepdims=True), abs=1e-3)
+
+
 def test_repeated_tokens_share_what_is_known(spark):
     """A phone number without its country code is found where the full one is given elsewhere. Numbers are made up."""
     texts = [f"call +1 (555) 010-{n} now, order {n} of {n + 5}" for n in range(1000, 1400)]
