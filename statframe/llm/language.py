@@ -9,6 +9,7 @@ automaton of the labelled text; all texts of a batch are parsed side by side.
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -150,17 +151,27 @@ def learn(labelled: DataFrame, text: str = "text", language: str = "lang") -> Cr
     """Build the automata from a bounded sample of labelled rows; None if no row has a language and a letter.
 
     Each language gives up to ``SAMPLE_ROWS`` rows, picked by a hash of the
-    text, and up to ``SAMPLE_LETTERS`` letters.
+    text, and up to ``SAMPLE_LETTERS`` letters. A row's share of them starts at a
+    place in its whole text that the hash decides, so openings that many pages
+    share do not stand for the language.
     """
     body, name = F.col(text).cast("string"), F.col(language).cast("string")
     rank = F.row_number().over(Window.partitionBy("name").orderBy(F.xxhash64("body"), "body"))
     rows = (labelled.select(name.alias("name"), body.alias("body")).where("name is not null and body rlike '\\\\p{L}'")
-            .select("name", F.substring("body", 1, 2 * SAMPLE_LETTERS).alias("body")).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_ROWS).collect())
+            .select("name", _part(F.col("body"), 2 * SAMPLE_LETTERS).alias("body")).withColumn("rank", rank).where(F.col("rank") <= SAMPLE_ROWS).collect())
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["name"], r["rank"])):
         samples.setdefault(row["name"], []).append(row["body"])
     share = lambda held: SAMPLE_LETTERS // len(held)
-    return CrossParser({k: " ".join(t[: share(v)] for t in v) for k, v in samples.items()}) if samples else None
+    place = lambda t, size: zlib.crc32(t.encode("utf-8", "replace")) % max(1, len(t) - size + 1)
+    part = lambda t, size: t[place(t, size) :][:size]
+    return CrossParser({k: " ".join(part(t, share(v)) for t in v) for k, v in samples.items()}) if samples else None
+
+
+def _part(text: Column, size: int) -> Column:
+    """``size`` characters of a text from a place that its hash decides, or all of a shorter text."""
+    start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.lit(1), F.length(text) - size + 1))
+    return F.substr(text, start.cast("int"), F.lit(size))
 
 
 def identify(docs: DataFrame, parser: CrossParser | None, text: str = "text") -> DataFrame:

@@ -29,6 +29,8 @@ CACHED_WORDS = 300_000
 """Words whose tokens a Python worker remembers before it starts anew."""
 SPREAD = 32
 """Parts in which the documents of one length are numbered."""
+SEARCH_STEPS = 200_000
+"""Fillings tried in all when the last bins of a packing are packed anew."""
 
 _BREAKS = byte_table(b" \n")
 _SIDES = np.array([1 if chr(c).isalnum() else 2 if 32 < c < 127 and chr(c) not in "'|" else 0 for c in range(128)] + [0] * 128, np.uint8)
@@ -182,8 +184,10 @@ def complete_bins(counts: np.ndarray, branches: int = 8, dives: int = 24) -> lis
     undominated filling, as many times as the counts allow. The first descent
     takes the best-fitting filling each time and is the incumbent. Further
     descents branch to the next filling at one bin, and stop as soon as their
-    waste rules out a better packing. The search ends when the incumbent meets
-    the lower bound, or after ``dives`` descents.
+    waste rules out a better packing. After ``dives`` descents the last bins are
+    packed anew by full backtracking, more of them each time. The search ends when
+    the incumbent meets the lower bound, when all bins have been searched, or after
+    ``SEARCH_STEPS``.
     """
     room, total = len(counts) - 1, int((counts * np.arange(len(counts))).sum())
     bound = least_bins(counts)
@@ -213,7 +217,79 @@ def complete_bins(counts: np.ndarray, branches: int = 8, dives: int = 24) -> lis
         if fewest <= bound:
             break
         turn = max(0, len(best) - 2 - dive)
-    return best
+    return best if fewest <= bound else _search_last_bins(best, room, fewest - bound)
+
+
+def _search_last_bins(packed: list[tuple[int, list[int]]], room: int, most: int) -> list[tuple[int, list[int]]]:
+    """Save up to ``most`` bins by packing the last bins anew: two of them, then four, and so on up to all."""
+    steps, size = [SEARCH_STEPS], 2
+    while most and steps[0] > 0:
+        kept, last = list(packed), []
+        while kept and len(last) < size:
+            times, lengths = kept.pop()
+            taken = min(times, size - len(last))
+            last += [lengths] * taken
+            if times > taken:
+                kept.append((times - taken, lengths))
+        found = _fit([x for lengths in last for x in lengths], room, len(last) - 1, steps)
+        if found is not None:
+            packed, most = kept + [(1, lengths) for lengths in found], most - 1
+        elif kept:
+            size *= 2
+        else:
+            break
+    return packed
+
+
+def _fit(items: list[int], room: int, bins: int, steps: list[int]) -> list[list[int]] | None:
+    """Pack ``items`` into at most ``bins`` bins, or None if that is impossible or the ``steps`` run out.
+
+    The largest item left gets a bin. Every filling beside it that leaves no room
+    for another item is tried, least waste first, unless it wastes more than the
+    bins can spare. What has failed once is not tried again.
+    """
+    lengths = sorted(set(items), reverse=True)
+    failed: set[tuple[int, ...]] = set()
+
+    def beside(left: list[int], at: int, free: int, spare: int) -> Iterator[tuple[int, list[int]]]:
+        while at < len(lengths) and (lengths[at] > free or not left[at]):
+            at += 1
+        if at == len(lengths):
+            if free <= spare and not any(n and x <= free for n, x in zip(left, lengths)):
+                yield free, []
+            return
+        steps[0] -= 1
+        if steps[0] < 0:
+            return
+        left[at] -= 1
+        for waste, rest in beside(left, at, free - lengths[at], spare):
+            yield waste, [at, *rest]
+        held, left[at] = left[at] + 1, 0
+        skipped = list(beside(left, at + 1, free, spare))
+        left[at] = held
+        # Without this length nothing may be left that it would fit beside.
+        yield from ((waste, rest) for waste, rest in skipped if waste < lengths[at])
+
+    def place(left: list[int], bins: int) -> list[list[int]] | None:
+        first = next((i for i, n in enumerate(left) if n), None)
+        if first is None:
+            return []
+        spare = bins * room - sum(n * x for n, x in zip(left, lengths))
+        if spare < 0 or steps[0] < 0 or (bins, *left) in failed:
+            return None
+        left[first] -= 1
+        for _, filling in sorted(beside(left, first, room - lengths[first], spare)):
+            rest = list(left)
+            for i in filling:
+                rest[i] -= 1
+            found = place(rest, bins - 1)
+            if found is not None:
+                return [[lengths[first], *(lengths[i] for i in filling)], *found]
+        left[first] += 1
+        failed.add((bins, *left))
+        return None
+
+    return place([items.count(x) for x in lengths], bins)
 
 
 def pack(pieces: DataFrame, order: list[str], length: str = "length", tokens: int = SEQUENCE_TOKENS) -> DataFrame:

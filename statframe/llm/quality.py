@@ -22,7 +22,7 @@ from statframe.sources.tables import read_table
 SAMPLE_ROWS = 4000
 """Labelled documents that the field is fitted to."""
 SAMPLE_LINES = 400
-"""Labelled documents of more lines are not sampled."""
+"""Lines that a sampled document gives, from a place that its hash decides."""
 ROUNDS = 300
 GOOD_FROM = 0.3
 """Documents count as good from this score."""
@@ -145,9 +145,11 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Fit the field to at most ``SAMPLE_ROWS`` labelled documents, picked by a hash of their keys; None without any."""
     known = (labels.select(F.col(key), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
              .orderBy(F.xxhash64(key), key).limit(SAMPLE_ROWS))
+    lines = F.split("text", "\n")
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.size(lines) - SAMPLE_LINES + 1))
+    some = F.slice(lines, start.cast("int"), F.lit(SAMPLE_LINES))
     rows = (docs.select(F.col(key), F.col(text).cast("string").alias("text")).join(F.broadcast(known), key)
-            .where(F.length("text") - F.length(F.replace("text", F.lit("\n"))) < SAMPLE_LINES)
-            .select("label", "text").mapInArrow(_featured, "label int, features array<double>").toPandas())
+            .select("label", F.array_join(some, "\n").alias("text")).mapInArrow(_featured, "label int, features array<double>").toPandas())
     if not len(rows):
         return None
     width = len(line_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0][0])

@@ -134,6 +134,30 @@ def test_bin_completion_is_close_to_the_bound(seed):
     assert (used == counts).all() and sum(t for t, _ in packed) <= packing.least_bins(counts) + 1
 
 
+def fewest_bins(items, room):
+    """The true minimum, by the best way to end with each subset of the items: bins begun, and room used in the last."""
+    best = {0: (1, 0)}
+    for subset in range(1, 1 << len(items)):
+        ways = []
+        for i, size in enumerate(items):
+            if subset >> i & 1:
+                bins, used = best[subset ^ (1 << i)]
+                ways.append((bins, used + size) if used + size <= room else (bins + 1, size))
+        best[subset] = min(ways)
+    return best[(1 << len(items)) - 1][0]
+
+
+def test_small_packings_are_the_best_possible():
+    rng = random.Random(9)
+    cases = [(50, [11, 11, 15, 17, 18, 18, 18, 19, 20, 20, 22])]
+    cases += [(room, [rng.randrange(room // 6, room // 2 + 2) for _ in range(rng.randrange(1, 11))]) for room in [20, 30, 50] * 60]
+    for room, items in cases:
+        packed = packing.complete_bins(np.bincount(items, minlength=room + 1))
+        assert sorted(x for times, lengths in packed for x in times * lengths) == sorted(items)
+        assert all(sum(lengths) <= room for _, lengths in packed)
+        assert sum(times for times, _ in packed) == fewest_bins(items, room), (room, items)
+
+
 def test_passages_match_a_plain_search(spark, odd_docs):
     some = [r.text for r in odd_docs.where("doc_id between 10 and 30").collect()]
     items = [(1, " ".join(some[0].split()[:30])), (2, "One!"), (3, None), (4, "?!"), (10, some[3]), (11, some[3])]
