@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statframe.llm.words import text_slices
 from statframe.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -31,8 +32,6 @@ LETTERS = 120
 """Most frequent letters told apart; any other letter starts a new phrase."""
 LINE = 256
 """Texts are parsed in lines of this many letters, which no phrase crosses."""
-SLICE = 2_000_000
-"""Letters parsed together."""
 
 
 def _letter_codes() -> np.ndarray:
@@ -199,14 +198,9 @@ def identify(docs: DataFrame, parser: CrossParser | None, text: str = "text") ->
         return [shared.value.languages[b] if known else UNKNOWN for b, known in zip(best, any_letter)], np.where(any_letter, chance, 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, names, scores = batch.column(text).to_pylist(), [], []
-            ends = np.cumsum([len(t or "") for t in texts])
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // SLICE)) + 1):
-                name, score = predict([texts[i] for i in part])
-                names += name
-                scores.append(score)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(np.concatenate(scores))], names=schema.names)
+        for rows, _, _ in text_slices(batches, text):
+            names, scores = predict(rows.column(text).to_pylist())
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(names, pa.string()), pa.array(scores)], names=schema.names)
 
     return kept.mapInArrow(run, schema)
 

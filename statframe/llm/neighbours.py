@@ -29,8 +29,8 @@ STEP = 32
 """Leaves opened first; each further time as many are opened as before."""
 CHUNK = 512
 """Vectors verified between two stopping tests."""
-ROUNDING = 1e-9
-"""Scores closer than this, times both lengths, are told apart only when they are added up exactly."""
+ROUNDING = 2e-6
+"""Vectors are compared in single precision; scores closer than this, times both lengths, are told apart in double precision."""
 BLOCK_VECTORS = 10_000
 BLOCK_QUERIES = 5_000
 
@@ -73,7 +73,9 @@ class Index:
         points = np.column_stack([self.vectors, rest]) @ self.axes
         leaves = tree_leaves(points)
         self.order = np.concatenate(leaves)
-        self.points = points[self.order]
+        self.points = points[self.order].astype(np.float32)
+        self.squares = (self.points**2).sum(1)
+        self.short = self.vectors.astype(np.float32)
         self.ends = np.cumsum([len(x) for x in leaves])
         self.starts = self.ends - np.diff(self.ends, prepend=0)
         self.low = np.array([points[x].min(0) for x in leaves])
@@ -89,11 +91,13 @@ class Index:
         """
         far = (np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(1)
         turn = np.argsort(far)
-        rows, away = np.zeros(0, np.int64), np.zeros(0)
+        point = point.astype(np.float32)
+        rows, away = np.zeros(0, np.int64), np.zeros(0, np.float32)
         at, after = 0, STEP
         while at < len(turn):
             places = np.concatenate([np.arange(self.starts[x], self.ends[x]) for x in turn[at:after]])
-            rows, away = np.concatenate([rows, self.order[places]]), np.concatenate([away, ((self.points[places] - point) ** 2).sum(1)])
+            distance = self.squares[places] - 2 * (self.points[places] @ point) + point @ point
+            rows, away = np.concatenate([rows, self.order[places]]), np.concatenate([away, distance])
             ready = away <= (far[turn[after]] if after < len(turn) else np.inf)
             at, after = after, 2 * after
             if ready.any():
@@ -104,16 +108,16 @@ class Index:
 
     def nearest(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, float]]:
         """The ``k`` ids with the largest inner products, without ``own``; ties among the vectors seen go to the smaller id."""
-        length = np.linalg.norm(query)
-        rows, scores, least = np.zeros(0, np.int64), np.zeros(0), -np.inf
+        length, short = float(np.linalg.norm(query)), query.astype(np.float32)
+        rows, scores, least = np.zeros(0, np.int64), np.zeros(0, np.float32), -np.inf
         for new, away in self.by_distance((query * (self.longest / length)) @ self.axes[:-1]):
             if away[0] >= self.reach * 2 * (self.longest**2 - least * self.longest / length):
                 break
             self.verified += len(new)
-            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.vectors[new] @ query])
+            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, self.short[new] @ short])
             if len(rows) > k:
                 # k + 1 vectors are kept, as one of them may be the query's own, and all that tie with the last.
-                least = np.partition(scores, -k - 1)[-k - 1]
+                least = float(np.partition(scores, -k - 1)[-k - 1])
                 best = scores >= least - ROUNDING * self.longest * length
                 rows, scores = rows[best], scores[best]
         found = [(-math.fsum((self.vectors[r] * query).tolist()), i) for r in rows for i in self.ids[r][: k + 1].tolist() if i != own]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statframe.llm.words import text_slices
 from statframe.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -28,10 +29,8 @@ SAMPLE_CHARS = 50_000
 """Characters that a sampled document gives, from a place that its hash decides."""
 CERTAIN = 0.9
 """A token is personal data from this probability."""
-SWEEPS = 50
-"""Most rounds of message passing,"""
-SETTLED = 1e-4
-"""which end when no message changes by more than this."""
+SWEEPS = 24
+"""Rounds of message passing."""
 SAME_CHARS = 4
 """Tokens count as repeated if they share at least this many letters and digits,"""
 SAME_DIGITS = 7
@@ -177,12 +176,9 @@ class SkipChainField:
             heard = belief[source] - sent[back]
             heard = np.exp(heard - heard.max(1, keepdims=True))
             message = np.einsum("es,est->et", heard, pairs)
-            change = np.log(message / message.sum(1, keepdims=True) + 1e-12) - sent
-            sent = sent + 0.5 * change
+            sent = 0.5 * sent + 0.5 * np.log(message / message.sum(1, keepdims=True) + 1e-12)
             belief = np.log(own + 1e-12)
             np.add.at(belief, target, sent)
-            if np.abs(change).max() < SETTLED:
-                break
         belief = np.exp(belief - belief.max(1, keepdims=True))
         return belief / belief.sum(1, keepdims=True)
 
@@ -233,7 +229,7 @@ def find_personal_data(docs: DataFrame, field: SkipChainField, text: str = "text
     rows = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _, _ in text_slices(batches, text):
             found = list(all_spans(batch.column(text).to_pylist(), field))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array([rows(f[k]) for f in found], kind) for k in (0, 1))], names=schema.names)
@@ -245,7 +241,7 @@ def mask_personal_data(docs: DataFrame, field: SkipChainField, text: str = "text
     """Replace personal data in ``text`` by its kind, such as ``<email>``; overlapping spans become one."""
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, _, _ in text_slices(batches, text):
             texts = batch.column(text).to_pylist()
             masked = []
             for value, (_, spans) in zip(texts, all_spans(texts, field)):
