@@ -76,8 +76,7 @@ class Index:
         self.points = points[self.order].astype(np.float32)
         self.squares = (self.points**2).sum(1)
         self.short = self.vectors.astype(np.float32)
-        self.ends = np.cumsum([len(x) for x in leaves])
-        self.starts = self.ends - np.diff(self.ends, prepend=0)
+        self.sizes = np.array([len(x) for x in leaves])
         self.low = np.array([points[x].min(0) for x in leaves])
         self.high = np.array([points[x].max(0) for x in leaves])
         self.reach = chi_square_quantile(CONFIDENCE, PROJECTED)
@@ -95,7 +94,9 @@ class Index:
         rows, away = np.zeros(0, np.int64), np.zeros(0, np.float32)
         at, after = 0, STEP
         while at < len(turn):
-            places = np.concatenate([np.arange(self.starts[x], self.ends[x]) for x in turn[at:after]])
+            opened = np.zeros(len(turn), bool)
+            opened[turn[at:after]] = True
+            places = np.flatnonzero(np.repeat(opened, self.sizes))
             distance = self.squares[places] - 2 * (self.points[places] @ point) + point @ point
             rows, away = np.concatenate([rows, self.order[places]]), np.concatenate([away, distance])
             ready = away <= (far[turn[after]] if after < len(turn) else np.inf)
