@@ -66,3 +66,16 @@ def test_recommendations_leave_purchases_out_and_follow_taste(spark, scratch):
 def test_recommendations_of_an_empty_log(spark, scratch):
     events = spark.createDataFrame([], "visitorid long, itemid long, event string")
     assert shopping.recommend_items(events, f"{scratch}/work").isEmpty()
+
+
+def test_recommendations_lose_little_where_tastes_do_not_differ(spark, data_dir, scratch):
+    """Visitors of this log choose by how popular an item is, so the most wanted items are the best list there is."""
+    events = tables.visitor_events(spark, f"{data_dir}/sf0.01", ["visitorid", "itemid", "event", "timestamp"]).where("itemid is not null")
+    before = F.col("timestamp") < shopping.FORECAST_FROM_MS
+    found = shopping.recommend_items(events.where(before), f"{scratch}/work").toPandas()
+    known = events.where(before).groupBy("visitorid", "itemid").agg(F.count_if(F.col("event") == "transaction").alias("bought")).toPandas()
+    bought = known[known["bought"] > 0].groupby("visitorid")["itemid"].agg(set)
+    wanted = known["itemid"].value_counts().index
+    plain = {(v, i) for v in known["visitorid"].unique() for i in [i for i in wanted[:500] if i not in bought.get(v, ())][:10]}
+    later = set(events.where(~before).select("visitorid", "itemid").distinct().toPandas().itertuples(index=False, name=None))
+    assert len(later & set(zip(found["visitorid"], found["itemid"]))) > 0.93 * len(later & plain)
