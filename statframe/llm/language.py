@@ -27,11 +27,11 @@ SAMPLE_ROWS = 60
 SAMPLE_LETTERS = 24_000
 """Letters of each language that the automata are built from, dealt evenly to those rows."""
 TABLE_CELLS = 64_000_000
-"""Bound on the transitions of all languages; with very many languages each gets fewer letters."""
-LETTERS = 120
-"""Most frequent letters told apart; any other letter starts a new phrase."""
+"""Bound on the transitions of all languages; with very many languages or letters each gets less of every sampled row."""
+LETTERS = 1000
+"""Most frequent letters of each language that are told apart; any other letter starts a new phrase."""
 LINE = 256
-"""Texts are parsed in lines of this many letters, which no phrase crosses."""
+"""Letters of a text that are parsed in one go, side by side with its others; phrases that cross into the next are mended afterwards."""
 
 
 def _letter_codes() -> np.ndarray:
@@ -100,12 +100,15 @@ class CrossParser:
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         letters = {name: letters_of([samples[name]])[0] for name in self.languages}
-        points, counts = np.unique(np.concatenate([*letters.values(), np.zeros(1, np.uint32)]), return_counts=True)
-        known = np.sort(points[np.argsort(-counts, kind="stable")[:LETTERS]])
-        self.known, self.width = known, len(known) + 1
+        self.known = np.unique(np.concatenate([np.zeros(1, np.uint32), *map(_most_frequent, letters.values())]))
+        self.width = len(self.known) + 1
+        room = max(256, TABLE_CELLS // (2 * self.width * max(1, len(self.languages))))
         tables, self.root, self.cost, base = [], [], [], 1
         for name in self.languages:
-            held = self.symbols(letters[name])[: max(256, TABLE_CELLS // (2 * self.width * len(self.languages)))]
+            held = self.symbols(letters[name])
+            if len(held) > room:
+                share = -(-len(held) // SAMPLE_ROWS)
+                held = held[np.arange(len(held)) % share < max(1, room // SAMPLE_ROWS)]
             steps = suffix_automaton(held.tolist())
             table = np.full((len(steps), self.width), -base, np.int32)
             table[:] = [-(steps[0][s] + base) if s in steps[0] else -base for s in range(self.width)]
@@ -124,26 +127,72 @@ class CrossParser:
 
     def bits(self, letters: np.ndarray, size: np.ndarray) -> np.ndarray:
         """Bits per letter that each language needs for each text (rows), as its phrases times the cost of one."""
+        return self.phrases(letters, size) * np.array(self.cost) / np.maximum(size, 1)[:, None]
+
+    def phrases(self, letters: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Phrases that each language needs for each text (rows).
+
+        All lines are parsed side by side as if a phrase began with each. Then
+        each line is parsed again from where the one before it really ended,
+        until both parses agree, which they mostly do after a phrase or two.
+        """
         lines = -(-size // LINE)
         owner = np.repeat(np.arange(len(size)), lines)
-        first = np.cumsum(lines) - lines
-        length = np.minimum(LINE, size[owner] - (np.arange(len(owner)) - first[owner]) * LINE)
+        place = np.arange(len(owner)) - (np.cumsum(lines) - lines)[owner]
+        length = np.minimum(LINE, size[owner] - place * LINE)
+        begin = np.cumsum(length) - length
+        symbols = self.symbols(letters)
         order = np.argsort(-length, kind="stable")
-        begin = (np.cumsum(length) - length)[order]
         open_ = np.searchsorted(-length[order], -np.arange(LINE), "left")
-        symbols = self.symbols(letters)
         state = np.repeat(np.array(self.root, np.int32)[:, None], len(owner), 1)
-        phrases = np.ones(state.shape, np.int32)
+        count = np.zeros(state.shape, np.int32)
         for column in range(LINE):
             n = open_[column]
             if not n:
                 break
-            now = self.table[state[:, :n] * self.width + symbols[begin[:n] + column]]
-            phrases[:, :n] += now < 0
+            now = self.table[state[:, :n] * self.width + symbols[begin[order[:n]] + column]]
+            count[:, :n] += now < 0
             state[:, :n] = np.abs(now)
-        total = np.zeros((len(size), len(self.languages)))
-        np.add.at(total, owner[order], phrases.T)
-        return total * np.array(self.cost) / np.maximum(size, 1)[:, None]
+        back = np.argsort(order)
+        count, state = count[:, back], state[:, back]
+
+        language, line = np.nonzero(np.broadcast_to(place > 0, state.shape))
+        real, anew = state[language, line - 1], np.array(self.root, np.int32)[language]
+        apart = set()
+        for column in range(LINE):
+            going = real != anew
+            ended = going & (column >= length[line])
+            apart.update(zip(language[ended].tolist(), owner[line[ended]].tolist()))
+            going &= ~ended
+            language, line, real, anew = language[going], line[going], real[going], anew[going]
+            if not len(line):
+                break
+            symbol = symbols[begin[line] + column]
+            real, anew = self.table[real * self.width + symbol], self.table[anew * self.width + symbol]
+            count[language, line] += (real < 0).astype(np.int32) - (anew < 0)
+            real, anew = np.abs(real), np.abs(anew)
+        apart.update(zip(language[real != anew].tolist(), owner[line[real != anew]].tolist()))
+
+        total = np.ones((len(size), len(self.languages)))
+        np.add.at(total, owner, count.T)
+        ends = np.cumsum(size)
+        for language, text in apart:
+            total[text, language] = 1 + self._breaks(language, symbols[ends[text] - size[text] : ends[text]])
+        return total
+
+    def _breaks(self, language: int, symbols: np.ndarray) -> int:
+        """Places at which a new phrase begins within one text, read letter by letter; for texts whose lines never agree."""
+        table, width, state, breaks = memoryview(self.table), self.width, self.root[language], 0
+        for symbol in symbols.tolist():
+            state = table[state * width + symbol]
+            if state < 0:
+                state, breaks = -state, breaks + 1
+        return breaks
+
+
+def _most_frequent(letters: np.ndarray) -> np.ndarray:
+    points, counts = np.unique(letters, return_counts=True)
+    return points[np.argsort(-counts, kind="stable")[:LETTERS]]
 
 
 def learn(labelled: DataFrame, text: str = "text", language: str = "lang") -> CrossParser | None:

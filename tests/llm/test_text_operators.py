@@ -246,6 +246,34 @@ def test_automaton_accepts_exactly_the_substrings():
         assert (state is not None) == (tuple(word) in inside)
 
 
+@pytest.mark.parametrize("line", [1, 7, 256])
+def test_phrases_match_a_plain_parse(monkeypatch, line):
+    monkeypatch.setattr(language, "LINE", line)
+    rng = random.Random(line)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randrange(1, 9)))
+    samples = {"one": " ".join(word("aab") for _ in range(40)) + " aaa", "two": " ".join(word("abcd") for _ in range(200))}
+    texts = ["", "a", "a" * 500, "ab " * 150, samples["two"], *(" ".join(word("abcdx") for _ in range(rng.randrange(1, 120))) for _ in range(30))]
+    parser = language.CrossParser(samples)
+    found = parser.phrases(*language.letters_of(texts))
+    for text, row in zip(texts, found):
+        for name, phrases in zip(parser.languages, row):
+            phrase, expected = "", 1
+            for letter in text:
+                if phrase + letter in samples[name]:
+                    phrase += letter
+                else:
+                    phrase, expected = letter if letter in samples[name] else "", expected + 1
+            assert phrases == expected
+
+
+def test_each_script_keeps_its_own_letters(monkeypatch):
+    monkeypatch.setattr(language, "LETTERS", 20)
+    rng = random.Random(5)
+    latin, greek = "abcdefghijklmnopqrstuvw", "αβγδεζηθικλμνξοπρστυφχψ"
+    parser = language.CrossParser({"latin": "".join(rng.choices(latin, k=5000)), "greek": "".join(rng.choices(greek, k=300))})
+    assert len(set(map(chr, parser.known)) & set(greek)) == len(set(map(chr, parser.known)) & set(latin)) == 20
+
+
 def test_quality_is_learned_from_labels(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
     found = quality.document_quality(spark, f"{data_dir}/sf0.01").where("held_out").join(labels, "doc_id").collect()
