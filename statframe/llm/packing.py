@@ -27,8 +27,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 CACHED_WORDS = 300_000
 """Words whose tokens a Python worker remembers before it starts anew."""
-SPREAD = 32
-"""Parts in which the documents of one length are numbered."""
+PART_PIECES = 200_000
+"""Pieces of one length that are numbered together; a length that more pieces have is dealt into parts."""
 SEARCH_STEPS = 200_000
 """Fillings tried in all when the last bins of a packing are packed anew."""
 
@@ -300,13 +300,18 @@ def pack(pieces: DataFrame, order: list[str], length: str = "length", tokens: in
     columns that tell pieces apart. ``pieces`` is read twice, so it should be a
     stored table. An empty table gives an empty result.
     """
-    part = F.pmod(F.xxhash64(*order), F.lit(SPREAD)).cast("int")
-    dealt = pieces.withColumn("_part", part)
-    groups = sorted(tuple(r) for r in dealt.groupBy(F.col(length).cast("int"), "_part").count().collect())
-    counts, first = np.zeros(tokens + 1, np.int64), np.zeros((tokens + 1, SPREAD), np.int64)
-    for size, which, n in groups:
-        first[size, which] = counts[size]
-        counts[size] += n
+    size = F.col(length).cast("int")
+    counts = np.zeros(tokens + 1, np.int64)
+    for at, n in pieces.groupBy(size).count().collect():
+        counts[at] = n
+    parts = counts // PART_PIECES + 1
+    begin = np.cumsum(parts) - parts
+    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64(*order), F.get(F.lit(parts.tolist()), size)).cast("int"))
+    held = np.zeros(parts.sum(), np.int64)
+    for at, part, n in dealt.groupBy(size, "_part").count().collect():
+        held[begin[at] + part] = n
+    # Pieces of the same length in earlier parts.
+    first = np.cumsum(held) - held - np.repeat(np.cumsum(counts) - counts, parts)
     places, taken, sequence = [], np.zeros(tokens + 1, np.int64), 0
     for times, lengths in complete_bins(counts):
         offset = 0
@@ -321,7 +326,7 @@ def pack(pieces: DataFrame, order: list[str], length: str = "length", tokens: in
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, part: pd.Series, number: pd.Series) -> pd.DataFrame:
         n = length.to_numpy(np.int64)
-        number = first[n, part.to_numpy()] + number.to_numpy() - 1
+        number = first[begin[n] + part.to_numpy()] + number.to_numpy() - 1
         slot = np.searchsorted(at, (n << 48) + number, "right") - 1
         return pd.DataFrame({"sequence_id": base[slot] + number - rank[slot], "offset": offset[slot]})
 

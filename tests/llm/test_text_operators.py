@@ -134,6 +134,22 @@ def test_bin_completion_is_close_to_the_bound(seed):
     assert (used == counts).all() and sum(t for t, _ in packed) <= packing.least_bins(counts) + 1
 
 
+@pytest.mark.parametrize("part", [1, 7, 1000])
+def test_common_lengths_are_numbered_in_parts(spark, monkeypatch, part):
+    monkeypatch.setattr(packing, "PART_PIECES", part)
+    lengths = [64] * 60 + [40, 24] * 20 + list(range(1, 64))
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "id long, length long")
+    filled = {}
+    for row in packing.pack(pieces, ["id"], tokens=64).collect():
+        assert row.length == lengths[row.id]
+        filled.setdefault(row.sequence_id, []).append((row.offset, row.length))
+    assert sum(map(len, filled.values())) == len(lengths) and len(filled) == -(-sum(lengths) // 64)
+    for places in filled.values():
+        places.sort()
+        assert [at for at, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+        assert sum(n for _, n in places) <= 64
+
+
 def fewest_bins(items, room):
     """The true minimum, by the best way to end with each subset of the items: bins begun, and room used in the last."""
     best = {0: (1, 0)}
