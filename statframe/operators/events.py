@@ -97,13 +97,19 @@ def visitor_summary(df: DataFrame, user: str = "visitorid") -> DataFrame:
     )
 
 
+TASK_ROWS = 1_000_000
+"""Sessions are formed by one task for each so many rows, so a longer log takes more tasks and not larger ones."""
+
+
 def sessions(df: DataFrame, visitor: str = "visitorid", time: str = "timestamp", gap: int = 1_800_000, slot: int = 21_600_000) -> DataFrame:
     """``visitor, session_no, n_sessions, start_ms, end_ms, length_ms, n_events``: visits split where more than ``gap`` passes.
 
     Events are first joined into parts of sessions within time slots, then the
     few parts of each visitor into sessions, so one very active visitor is
-    spread over as many tasks as there are slots.
+    spread over as many tasks as there are slots. Rows are shuffled before they
+    are summed up, as few of them share a visitor and time.
     """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_ROWS + 1)
 
     def numbered(rows: DataFrame, by: list[str]) -> DataFrame:
         order = Window.partitionBy(*by).orderBy("start_ms", "end_ms")
@@ -111,9 +117,11 @@ def sessions(df: DataFrame, visitor: str = "visitorid", time: str = "timestamp",
         return rows.withColumn("_new", starts).withColumn("session_no", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
     totals = [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("n_events").alias("n_events")]
-    moments = df.groupBy(F.col(visitor).alias(visitor), F.col(time).alias("start_ms")).agg(F.count(F.lit(1)).alias("n_events"))
-    moments = moments.withColumn("end_ms", F.col("start_ms")).withColumn("_slot", F.floor(F.col("start_ms") / slot))
+    rows = df.select(F.col(visitor).alias(visitor), F.col(time).alias("start_ms"), F.floor(F.col(time) / slot).alias("_slot"))
+    moments = rows.repartition(tasks, visitor, "_slot").groupBy(visitor, "_slot", "start_ms").agg(F.count(F.lit(1)).alias("n_events"))
+    moments = moments.withColumn("end_ms", F.col("start_ms"))
     parts = numbered(moments, [visitor, "_slot"]).groupBy(visitor, "_slot", "session_no").agg(*totals).drop("session_no")
+    parts = parts.repartition(tasks, visitor)
     found = numbered(parts, [visitor]).groupBy(visitor, "session_no").agg(*totals)
     return found.select(visitor, "session_no", F.count(F.lit(1)).over(Window.partitionBy(visitor)).alias("n_sessions"),
                         "start_ms", "end_ms", (F.col("end_ms") - F.col("start_ms")).alias("length_ms"), "n_events")

@@ -135,3 +135,11 @@ def test_sessions_end_after_a_long_pause(spark):
     found = events.sessions(spark.createDataFrame(times, "visitorid long, timestamp long")).orderBy("visitorid", "session_no").collect()
     assert [tuple(r) for r in found] == [(1, 1, 3, 0, 30 * minute, 30 * minute, 2), (1, 2, 3, 60 * minute + 1, 60 * minute + 1, 0, 2),
                                          (1, 3, 3, 359 * minute, 361 * minute, 2 * minute, 2), (2, 1, 1, 5, 5, 0, 1)]
+
+
+def test_a_longer_log_takes_more_tasks_for_its_sessions(spark, monkeypatch):
+    monkeypatch.setattr(events, "TASK_ROWS", 50)
+    log = spark.range(3000).selectExpr("id % 300 as visitorid", "id * 1000000 as timestamp")
+    found = events.sessions(log)
+    assert found.rdd.getNumPartitions() > 3000 // 50
+    assert found.count() == 3000 and found.where("n_sessions != 10 or n_events != 1").isEmpty()
