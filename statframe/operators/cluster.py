@@ -11,12 +11,17 @@ Python.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.columns import is_present
@@ -64,29 +69,107 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features", inva
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid=invalid).transform(df)
 
 
-def point_vectors(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The points as one persisted ``features`` vector column.
+MANY_POINTS = 1_000_000
+"""Up to so many points are fitted directly."""
+CELLS = 250_000
+"""More points than that are first summed up in about so many cells."""
 
-    The iterations pass over these vectors many times; they are kept in
-    memory, spilling to disk when they do not fit. Unpersist when done.
+
+def kept_points(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The points' features, as columns and as one ``features`` vector, persisted.
+
+    A fit passes over them many times; they are kept in memory, spilling to
+    disk when they do not fit. Unpersist when done.
     """
-    return assemble(points, features).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    return assemble(points, features).select(*(q(f) for f in features), "features").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def cell_means(points: DataFrame, features: Sequence[str], cells: int = CELLS) -> DataFrame:
+    """``features..., weight``: mean and number of the points in each cell of an even grid over all of them."""
+    side = max(2, int(cells ** (1 / len(features))))
+    bounds = points.agg(*(F.struct(F.min(q(f)), F.max(q(f))) for f in features)).first()
+    place = [F.floor((q(f) - low) / ((high - low) / side or 1.0)) for f, (low, high) in zip(features, bounds)]
+    grouped = points.groupBy(*(p.alias(f"_cell_{i}") for i, p in enumerate(place)))
+    means = grouped.agg(*(F.avg(q(f)).alias(f) for f in features), F.count(F.lit(1)).cast("double").alias("weight"))
+    return means.select(*(q(f) for f in features), "weight")
+
+
+def settle(points: DataFrame, features: Sequence[str], centres: Centres, max_iter: int, tol: float) -> Centres:
+    """Move each centre to the mean of all points nearest to it, until none moves by more than ``tol``."""
+    for _ in range(max_iter):
+        cluster = nearest(features, centres)["cluster"].alias("cluster")
+        means = {r[0]: tuple(r[1:]) for r in points.groupBy(cluster).agg(*(F.avg(q(f)) for f in features)).collect()}
+        moved = [means.get(i, centre) for i, centre in enumerate(centres)]
+        step = max(math.dist(a, b) for a, b in zip(centres, moved))
+        centres = moved
+        if step <= tol:
+            break
+    return centres
+
+
+def settle_cells(cells: DataFrame, features: Sequence[str], centres: Centres, max_iter: int, tol: float) -> Centres:
+    """:func:`settle` over the result of :func:`cell_means`, which is small enough for all rounds to be one task."""
+
+    def rounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.concatenate([b.to_numpy(float) for b in batches])
+        means, weight, now = table[:, :-1], table[:, -1], np.array(centres)
+        for _ in range(max_iter):
+            cluster = np.argmin([((means - c) ** 2).sum(axis=1) for c in now], axis=0)
+            total = np.bincount(cluster, weight, len(now))[:, None]
+            sums = np.stack([np.bincount(cluster, weight * x, len(now)) for x in means.T], axis=1)
+            moved = np.where(total > 0, sums / np.maximum(total, 1), now)
+            step, now = np.linalg.norm(moved - now, axis=1).max(), moved
+            if step <= tol:
+                break
+        yield pd.DataFrame(now, columns=list(features))
+
+    found = cells.coalesce(1).mapInPandas(rounds, ", ".join(f"`{f}` double" for f in features))
+    return [tuple(r) for r in found.collect()]
+
+
+def fit_kmeans_each(points: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = 24, max_iter: int = 10000,
+                    tol: float = 1e-6, many: int = MANY_POINTS) -> list[KMeansModel]:
+    """Fit Euclidean k-means (k-means|| initialisation) on complete points, once for each k in ``ks``.
+
+    The fits run concurrently, so small ones do not leave the cluster idle. From
+    the first centres k-means needs hundreds of rounds. With more than ``many``
+    points most of these run over the weighted means of small cells, whose number
+    does not grow with the points. The first round and the last few run over all
+    points, until the centres are the means of their own points.
+    """
+    kept = kept_points(points, features)
+    cells = None
+    if kept.count() > many:
+        cells = cell_means(kept, features).persist(StorageLevel.MEMORY_AND_DISK)
+        cells.count()
+
+    def fit(k: int) -> KMeansModel:
+        kmeans = KMeans(k=k, seed=seed, maxIter=max_iter if cells is None else 1, tol=tol, featuresCol="features")
+        model = kmeans.fit(kept.select("features"))
+        if cells is None:
+            return model
+        near = settle_cells(cells, features, sorted_centres(model), max_iter, tol)
+        return model_of(points.sparkSession, settle(kept, features, near, max_iter, tol), k)
+
+    try:
+        with ThreadPoolExecutor(max_workers=min(len(ks), 8)) as pool:
+            return list(pool.map(fit, ks))
+    finally:
+        kept.unpersist()
+        if cells is not None:
+            cells.unpersist()
 
 
-def fit_kmeans_vectors(vectors: DataFrame, k: int = 3, seed: int = 24, max_iter: int = 10000,
-                       tol: float = 1e-6) -> KMeansModel:
-    """Fit Euclidean k-means (k-means|| initialisation) on a ``features`` vector column."""
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vectors)
+def model_of(spark: SparkSession, centres: Centres, k: int) -> KMeansModel:
+    """A model with the given centres: each is the only point of its cluster."""
+    frame = spark.createDataFrame([(Vectors.dense(c),) for c in centres], ["features"])
+    return KMeans(k=k, initMode="random", maxIter=1, featuresCol="features").fit(frame)
 
 
 def fit_kmeans(points: DataFrame, features: Sequence[str], k: int = 3, seed: int = 24,
                max_iter: int = 10000, tol: float = 1e-6) -> KMeansModel:
-    """Fit Euclidean k-means on complete points (see :func:`point_vectors`)."""
-    data = point_vectors(points, features)
-    try:
-        return fit_kmeans_vectors(data, k, seed, max_iter, tol)
-    finally:
-        data.unpersist()
+    """Fit Euclidean k-means on complete points (see :func:`fit_kmeans_each`)."""
+    return fit_kmeans_each(points, features, [k], seed, max_iter, tol)[0]
 
 
 def sorted_centres(model: KMeansModel) -> Centres:

@@ -121,19 +121,10 @@ KMEANS_DISTANCE_SUM_SQL = _GIVEN_DISTANCES + (
 def kmeans_k_sweep(spark: SparkSession, folder: str, ks: range = range(2, 9)) -> DataFrame:
     """Total squared distance and smallest cluster size of k-means for k = 2..8.
 
-    The point vectors are cached once and the fits run concurrently as
-    independent Spark jobs, so small fits do not leave the cluster idle. One
-    pass over the points then measures all of them.
+    All fits share the kept points. One pass over the points then measures all of them.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     points = _points(spark, folder)
-    vectors = cluster.point_vectors(points, ACTIVITY_FEATURES)
-    try:
-        with ThreadPoolExecutor(max_workers=min(len(ks), 8)) as pool:
-            fitted = list(pool.map(lambda k: cluster.fit_kmeans_vectors(vectors, k, SEED, MAX_ITER), ks))
-    finally:
-        vectors.unpersist()
+    fitted = cluster.fit_kmeans_each(points, ACTIVITY_FEATURES, list(ks), SEED, MAX_ITER)
     centres = {k: cluster.sorted_centres(model) for k, model in zip(ks, fitted)}
     return cluster.compare_centres(points, ACTIVITY_FEATURES, centres)
 

@@ -1,3 +1,5 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,3 +167,15 @@ def test_forest_does_not_depend_on_input_partitions(spark):
         model, _ = models.fit_event_classifier(events.repartition(partitions), "random_forest")
         weights.append(next(s for s in model.stages if hasattr(s, "featureImportances")).featureImportances.toArray().tolist())
     assert weights[0] == weights[1]
+
+
+def test_many_points_get_the_centres_of_a_direct_fit(spark):
+    rng = np.random.default_rng(5)
+    made = np.concatenate([rng.normal(centre, 0.4, (2000, 2)) for centre in ((0, 0), (3, 0), (1, 4))])
+    points = spark.createDataFrame(pd.DataFrame(made, columns=["x", "y"]))
+    direct, summed = (cluster.fit_kmeans_each(points, ["x", "y"], [2, 3], many=many) for many in (10**6, 100))
+    for one, two in zip(direct, summed):
+        assert np.allclose(cluster.sorted_centres(one), cluster.sorted_centres(two), atol=1e-4)
+    centres = np.array(cluster.sorted_centres(summed[1]))
+    nearest = ((made[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([made[nearest == i].mean(axis=0) for i in range(3)], centres, atol=1e-5)
