@@ -179,3 +179,8 @@ def test_many_points_get_the_centres_of_a_direct_fit(spark):
     centres = np.array(cluster.sorted_centres(summed[1]))
     nearest = ((made[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert np.allclose([made[nearest == i].mean(axis=0) for i in range(3)], centres, atol=1e-5)
+
+
+def test_fits_of_many_rows_do_not_run_side_by_side():
+    assert [models.fits_at_once(n, 12) for n in (0, 10**5, 2 * 10**7, 10**9)] == [8, 8, 2, 1]
+    assert models.fits_at_once(10**5, 3) == 3
