@@ -63,6 +63,16 @@ def test_recommendations_leave_purchases_out_and_follow_taste(spark, scratch):
     assert ((known["itemid"] >= 10_000) == (known["visitorid"] % 2 == 1)).mean() > 0.9
 
 
+def test_visitors_keep_only_their_best_offers(spark):
+    # Item i of the ranking appeals to its i-th place; visitor 2 has bought three items, visitor 3 sixty.
+    pages = [(0, page, [(100 * page + i + 1, 100 * page + i, [float(i)] + [0.0] * 7) for i in range(100)]) for page in range(2)]
+    pages = spark.createDataFrame(pages, "segment int, page long, items array<struct<place: int, itemid: long, appeal: array<double>>>")
+    visitors = spark.createDataFrame([(v, 0, [1.0] + [0.0] * 7, n) for v, n in [(1, 50), (2, 53), (3, 110)]], "visitorid long, segment int, taste array<float>, offers long")
+    found = shopping.best_offers(visitors, pages, 100, 10).toPandas().groupby("visitorid")["itemid"].agg(set)
+    assert found[1] == set(range(40, 50)) and found[2] == set(range(40, 53))
+    assert found[3] == set(range(30, 100)) | set(range(100, 110))
+
+
 def test_recommendations_of_an_empty_log(spark, scratch):
     events = spark.createDataFrame([], "visitorid long, itemid long, event string")
     assert shopping.recommend_items(events, f"{scratch}/work").isEmpty()
