@@ -21,35 +21,40 @@ from statframe.operators.describe import q
 from statframe.sources import workspace
 
 
-def running(df: DataFrame, order: Sequence[str | Column], sums: Mapping[str, str] | None = None, latest: Mapping[str, str] | None = None) -> DataFrame:
+def running(df: DataFrame, order: Sequence[str | Column], sums: Mapping[str, str | Column] | None = None, latest: Mapping[str, str | Column] | None = None,
+            columns: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
     """Every row plus, for the rows up to and including it, totals and latest values.
 
     ``order`` lists the sort columns; rows that tie in all of them go to one task
     and are taken in any order, so it should tell rows apart. ``sums`` and
-    ``latest`` map new column names to columns of ``df``: whole numbers add up to a
+    ``latest`` map new column names to values of each row: whole numbers add up to a
     bigint and others to a double, NULL adding nothing, and the latest value is the
-    last one that is not NULL. The rows are stored in the shared folder with the
-    totals of their range, and the totals of all ranges are joined to them.
+    last one that is not NULL. All rows count, but only those that meet ``where``
+    are returned, with ``columns`` of ``df`` (all, if not given). They are stored in
+    the shared folder with the totals of their range, and the totals of all ranges
+    are joined to them.
     """
-    sums, latest = dict(sums or {}), dict(latest or {})
-    kinds = {c: df.schema[c].dataType for c in df.columns}
+    sums, latest, columns = dict(sums or {}), dict(latest or {}), list(df.columns if columns is None else columns)
+    value = lambda c: q(c) if isinstance(c, str) else c
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        *(q(c) for c in columns), *(value(c).alias(f"_of_{new}") for new, c in (sums | latest).items()), *([] if where is None else [where.alias("_wanted")]))
+    kinds = {c: ordered.schema[c].dataType for c in ordered.columns}
     whole = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-    added = {new: T.LongType() if isinstance(kinds[c], whole) else T.DoubleType() for new, c in sums.items()}
-    added |= {new: kinds[c] for new, c in latest.items()}
-    schema = T.StructType([T.StructField(c, k) for c, k in {**kinds, **added, "_range": T.IntegerType(), "_last": T.BooleanType()}.items()])
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = ordered.mapInArrow(_scan(df.columns, sums, latest), schema)
+    added = {new: T.LongType() if isinstance(kinds[f"_of_{new}"], whole) else T.DoubleType() for new in sums}
+    added |= {new: kinds[f"_of_{new}"] for new in latest}
+    schema = T.StructType([T.StructField(c, k) for c, k in {**{c: kinds[c] for c in columns}, **added, "_range": T.IntegerType(), "_last": T.BooleanType()}.items()])
+    ranges = ordered.mapInArrow(_scan(columns, list(sums), list(latest), where is not None), schema)
     held = workspace.stored(ranges, workspace.run_folder(df.sparkSession, "ordered"))
     # One row per range is left to add up.
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before = held.where("_last").select("_range", *(F.sum(q(c)).over(earlier).alias(f"_before_{c}") for c in sums),
                                         *(F.last(q(c), ignorenulls=True).over(earlier).alias(f"_before_{c}") for c in latest))
     joined = held.where("not _last").join(F.broadcast(before), "_range")
-    return joined.select(*(q(c) for c in df.columns), *((q(c) + F.coalesce(q(f"_before_{c}"), F.lit(0))).alias(c) for c in sums),
+    return joined.select(*(q(c) for c in columns), *((q(c) + F.coalesce(q(f"_before_{c}"), F.lit(0))).alias(c) for c in sums),
                          *(F.coalesce(q(c), q(f"_before_{c}")).alias(c) for c in latest))
 
 
-def _scan(columns: Sequence[str], sums: Mapping[str, str], latest: Mapping[str, str]):
+def _scan(columns: Sequence[str], sums: Sequence[str], latest: Sequence[str], chosen: bool):
     """Running values within one sorted range, followed by a row that holds the range's last ones."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,19 +64,21 @@ def _scan(columns: Sequence[str], sums: Mapping[str, str], latest: Mapping[str,
             if not rows.num_rows:
                 continue
             size, added = rows.num_rows, []
-            for new, c in sums.items():
-                value = rows.column(c)
+            for new in sums:
+                value = rows.column(f"_of_{new}")
                 kind = np.int64 if pa.types.is_integer(value.type) else np.float64
                 total = np.cumsum(value.fill_null(0).to_numpy(zero_copy_only=False).astype(kind)) + ends.get(new, kind(0))
                 ends[new] = total[-1]
                 added.append(pa.array(total))
-            for new, c in latest.items():
-                value = pa.concat_arrays([ends.get(new, pa.nulls(1, rows.column(c).type)), rows.column(c)])
+            for new in latest:
+                value = rows.column(f"_of_{new}")
+                value = pa.concat_arrays([ends.get(new, pa.nulls(1, value.type)), value])
                 at = np.where(value.is_valid().to_numpy(zero_copy_only=False), np.arange(size + 1), 0)
                 value = value.take(pa.array(np.maximum.accumulate(at)))
                 ends[new] = value.slice(size)
                 added.append(value.slice(1))
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), *added, pa.array(np.full(size, part, np.int32)), pa.array(np.zeros(size, bool))], names=names)
+            found = pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), *added, pa.array(np.full(size, part, np.int32)), pa.array(np.zeros(size, bool))], names=names)
+            yield found.filter(rows.column("_wanted")) if chosen else found
         if ends:
             yield pa.RecordBatch.from_arrays([*(pa.nulls(1, rows.column(c).type) for c in columns), *(pa.array([ends[c]]) for c in sums),
                                               *(ends[c] for c in latest), pa.array([part], pa.int32()), pa.array([True])], names=names)
@@ -86,16 +93,18 @@ def as_of_join(left: DataFrame, right: DataFrame, by: Sequence[str], time: str,
     values are NULL. Of several rows of ``right`` with one key and time, the one
     with the largest values counts. NULL keys and times match nothing.
     """
-    usable = right.where(" and ".join(f"`{c}` is not null" for c in [*by, time]))
-    given = usable.groupBy(*(q(c) for c in [*by, time])).agg(F.max(F.struct(*(q(c) for c in values))).alias("_given"))
-    row = F.struct(*(q(c) for c in left.columns)).alias("_row")
-    keys = [q(c) for c in [*by, time]]
-    known = F.struct(F.struct(*(q(c) for c in by)).alias("key"), F.col("_given").alias("values")).alias("_known")
-    after = given.select(*keys, F.lit(0 if at_once else 2).alias("_turn"), known)
-    both = left.select(*keys, F.lit(1).alias("_turn"), row).unionByName(after, allowMissingColumns=True)
-    found = running(both, [*by, time, "_turn"], latest={"_latest": "_known"}).where(F.col("_row").isNotNull())
+    keys = [*by, time]
+    rest = {c: f"_left_{i}" for i, c in enumerate(left.columns) if c not in keys}
+    given = {c: f"_right_{i}" for i, c in enumerate(values)}
+    usable = right.where(" and ".join(f"`{c}` is not null" for c in keys))
+    after = usable.select(*(q(c) for c in keys), F.lit(0 if at_once else 2).alias("_turn"), *(q(c).alias(new) for c, new in given.items()))
+    asking = left.select(*(q(c) for c in keys), F.lit(1).alias("_turn"), *(q(c).alias(new) for c, new in rest.items()))
+    # Rows of one key and time are sorted by their values, so the largest are the latest.
+    known = F.when(F.col("_turn") != 1, F.struct(F.struct(*(q(c) for c in by)).alias("key"), F.struct(*given.values()).alias("values")))
+    found = running(asking.unionByName(after, allowMissingColumns=True), [*(q(c) for c in keys), "_turn", *given.values()],
+                    latest={"_latest": known}, columns=[*keys, *rest.values()], where=F.col("_turn") == 1)
     same = (F.col("_latest.key") == F.struct(*(q(c) for c in by))) & q(time).isNotNull()
-    return found.select("_row.*", *(F.when(same, F.col("_latest.values").getField(c)).alias(c) for c in values))
+    return found.select(*(q(rest.get(c, c)).alias(c) for c in left.columns), *(F.when(same, F.col("_latest.values").getField(new)).alias(c) for c, new in given.items()))
 
 
 def count_overlaps(intervals: DataFrame, by: Sequence[str], start: str, end: str, key: Sequence[str], out: str = "n_overlapping") -> DataFrame:
@@ -107,7 +116,7 @@ def count_overlaps(intervals: DataFrame, by: Sequence[str], start: str, end: str
     over all starts and ends, in which earlier values of ``by`` cancel out.
     """
     ends = F.inline(F.array(F.struct(q(start).alias("_at"), F.lit(0).alias("_ends")), F.struct(q(end).alias("_at"), F.lit(1).alias("_ends"))))
-    points = intervals.select("*", ends).withColumn("_starts", 1 - F.col("_ends"))
-    scanned = running(points, [*by, "_at", "_ends", *key], sums={"_started": "_starts", "_ended": "_ends"})
+    scanned = running(intervals.select("*", ends), [*by, "_at", "_ends", *key], sums={"_started": 1 - F.col("_ends"), "_ended": "_ends"},
+                      columns=[*intervals.columns, "_ends"])
     seen = F.sum(F.when(F.col("_ends") == 1, F.col("_started")).otherwise(-F.col("_ended"))) - 1
     return scanned.groupBy(*(q(c) for c in intervals.columns)).agg(seen.alias(out))

@@ -81,7 +81,7 @@ def shared_item_sessions(spark: SparkSession, folder: str) -> DataFrame:
     log = tables.visitor_events(spark, folder, ["visitorid", "itemid", "timestamp"])
     path = workspace.run_folder(spark, "shared_item_sessions")
     sessions = workspace.stored(event_operators.sessions(log).select("visitorid", "session_no", "start_ms", "end_ms"), f"{path}/sessions")
-    touched = log.where("itemid is not null").distinct()
+    touched = log.where("itemid is not null")
     begun = sessions.withColumn("timestamp", F.col("start_ms"))
     placed = ordered.as_of_join(touched, begun, ["visitorid"], "timestamp", ["session_no", "start_ms", "end_ms"], at_once=True)
     items = placed.select("visitorid", "session_no", "itemid", "start_ms", "end_ms").distinct()

@@ -7,6 +7,7 @@ import pytest
 
 from helpers import assert_rows_equal, rows
 from statframe.operators import ordered, resampling
+from statframe.sources import workspace
 
 
 @pytest.mark.parametrize("parts", [1, 2, 9])
@@ -41,6 +42,14 @@ def test_as_of_join_matches_a_plain_search(spark, at_once):
     assert_rows_equal(rows(found), want)
 
 
+def test_as_of_join_stores_only_the_rows_it_returns(spark, monkeypatch):
+    held, stored = [], workspace.stored
+    monkeypatch.setattr(workspace, "stored", lambda df, path: held.append(stored(df, path)) or held[-1])
+    left, right = spark.range(5).selectExpr("1 as k", "id * 100 as t"), spark.range(500).selectExpr("1 as k", "id as t", "id as v")
+    assert sorted(r.v for r in ordered.as_of_join(left, right, ["k"], "t", ["v"], at_once=True).collect()) == [0, 100, 200, 300, 400]
+    assert held[0].where("not _last").count() == 5
+
+
 def test_overlaps_match_a_nested_loop(spark):
     rng = random.Random(3)
     made = [(i, rng.choice(["busy", "busy", "quiet"]), start, start + rng.randrange(6)) for i in range(250) for start in [rng.randrange(300)]]
