visitor_sessions: shuffle events once

Symptom: visitor_sessions shuffled 108 MB for 49 MB of events, and a task held up to 436 MB.
Evidence: events were shuffled by visitor and time slot, then nearly as many parts of sessions again by visitor, only to spread out very active visitors.
Fix: events are shuffled once by visitor; those of very active visitors, found by a frequency sketch, are first summed up over 30-minute spans, whose events always belong to one session.
Effect: at 1 GB of input CPU 467 -> 406 s, shuffle 1.17 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.84 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 604 -> 101 MB; at 6 GB of input CPU 2066 -> 1278 s, shuffle 7.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 5.06 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 755 -> 302 MB; with hot keys, at 1 GB of input CPU 566 -> 368 s, shuffle 1.04 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.80 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 638 -> 67 MB.

@@ -99,29 +99,41 @@ def visitor_summary(df: DataFrame, user: str = "visitorid") -> DataFrame:
 
 TASK_ROWS = 1_000_000
 """Sessions are formed by one task for each so many rows, so a longer log takes more tasks and not larger ones."""
+MOST_ACTIVE = 1_000
+"""So many visitors at most are counted as very active ones."""
 
 
-def sessions(df: DataFrame, visitor: str = "visitorid", time: str = "timestamp", gap: int = 1_800_000, slot: int = 21_600_000) -> DataFrame:
+def sessions(df: DataFrame, visitor: str = "visitorid", time: str = "timestamp", gap: int = 1_800_000) -> DataFrame:
     """``visitor, session_no, n_sessions, start_ms, end_ms, length_ms, n_events``: visits split where more than ``gap`` passes.
 
-    Events are first joined into parts of sessions within time slots, then the
-    few parts of each visitor into sessions, so one very active visitor is
-    spread over as many tasks as there are slots. Rows are shuffled before they
-    are summed up, as few of them share a visitor and time.
+    Events are shuffled once, by visitor. Visitors with more than a quarter of a
+    task's events, such as crawlers, would make that task a long one. Their
+    events are first summed up over spans of ``gap``: events of one span are
+    always in one session, so few rows are left however active a visitor is.
+    Events without a visitor are treated in the same way.
     """
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_ROWS + 1)
-
-    def numbered(rows: DataFrame, by: list[str]) -> DataFrame:
-        order = Window.partitionBy(*by).orderBy("start_ms", "end_ms")
-        starts = F.when(F.col("start_ms") - F.lag("end_ms").over(order) <= gap, 0).otherwise(1)
-        return rows.withColumn("_new", starts).withColumn("session_no", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-
-    totals = [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("n_events").alias("n_events")]
-    rows = df.select(F.col(visitor).alias(visitor), F.col(time).alias("start_ms"), F.floor(F.col(time) / slot).alias("_slot"))
-    moments = rows.repartition(tasks, visitor, "_slot").groupBy(visitor, "_slot", "start_ms").agg(F.count(F.lit(1)).alias("n_events"))
-    moments = moments.withColumn("end_ms", F.col("start_ms"))
-    parts = numbered(moments, [visitor, "_slot"]).groupBy(visitor, "_slot", "session_no").agg(*totals).drop("session_no")
-    parts = parts.repartition(tasks, visitor)
-    found = numbered(parts, [visitor]).groupBy(visitor, "session_no").agg(*totals)
-    return found.select(visitor, "session_no", F.count(F.lit(1)).over(Window.partitionBy(visitor)).alias("n_sessions"),
-                        "start_ms", "end_ms", (F.col("end_ms") - F.col("start_ms")).alias("length_ms"), "n_events")
+    log = df.agg(F.count(F.lit(1)).alias("n"), F.call_function("approx_top_k", q(visitor), F.lit(MOST_ACTIVE), F.lit(MOST_ACTIVE)).alias("top")).head()
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, log["n"] // TASK_ROWS + 1)
+    found = [x["item"] for x in log["top"] if x["item"] is not None and x["count"] > log["n"] / tasks / 4]
+    active = q(visitor).isNull() | q(visitor).isin(found)
+    rows = df.select(q(visitor).alias(visitor), q(time).alias("start_ms"))
+    single = rows.where(~active).repartition(tasks, q(visitor)).select("*", F.col("start_ms").alias("end_ms"), F.lit(1).cast("long").alias("n_events"))
+    spans = rows.where(active).groupBy(q(visitor), (F.col("start_ms") - F.pmod("start_ms", F.lit(max(gap, 1)))).alias("_span")).agg(
+        F.min("start_ms").alias("start_ms"), F.max("start_ms").alias("end_ms"), F.count(F.lit(1)).alias("n_events")).drop("_span")
+    return _joined(single, visitor, gap).union(_joined(spans, visitor, gap))
+
+
+def _joined(parts: DataFrame, visitor: str, gap: int) -> DataFrame:
+    """Sessions from parts of them that do not overlap. A session's end and events are read off where the next one starts."""
+    whole = Window.partitionBy(q(visitor))
+    order = whole.orderBy("start_ms")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(q(visitor), "start_ms", F.lag("end_ms").over(order).alias("_end_before"), F.sum("n_events").over(earlier).alias("_events_before"),
+                         F.max("end_ms").over(whole).alias("_last_end"), F.sum("n_events").over(whole).alias("_events"))
+    # Parts without a time come first and make up one session.
+    starts = F.coalesce(F.col("start_ms") - F.col("_end_before") > gap, F.col("start_ms").isNotNull() | F.col("_events_before").isNull())
+    end = F.when(F.lead("_events_before").over(order).isNull(), F.col("_last_end")).otherwise(F.lead("_end_before").over(order))
+    events = F.coalesce(F.lead("_events_before").over(order), "_events") - F.coalesce("_events_before", F.lit(0))
+    found = parts.where(starts).select(q(visitor), F.row_number().over(order).cast("long").alias("session_no"), F.count(F.lit(1)).over(whole).alias("n_sessions"),
+                                       "start_ms", end.alias("end_ms"), events.alias("n_events"))
+    return found.select(q(visitor), "session_no", "n_sessions", "start_ms", "end_ms", (F.col("end_ms") - F.col("start_ms")).alias("length_ms"), "n_events")

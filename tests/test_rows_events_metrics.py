@@ -1,8 +1,10 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_rows_equal
 from statframe.operators import events, metrics, quality, rows
 
 
@@ -137,6 +139,31 @@ def test_sessions_end_after_a_long_pause(spark):
                                          (1, 3, 3, 359 * minute, 361 * minute, 2 * minute, 2), (2, 1, 1, 5, 5, 0, 1)]
 
 
+def test_sessions_match_a_plain_loop_for_active_and_unknown_visitors(spark):
+    rng, minute = random.Random(4), 60_000
+    # Visitor 1 and the events without a visitor each make up a third of the log. Some events come twice, some have no time.
+    times = [30 * minute * rng.randrange(300) + rng.choice([-1, 0, 1]) for _ in range(200)] + [None]
+    made = [(rng.choice([1, None, rng.randrange(2, 40)]), rng.choice(times)) for _ in range(2000)]
+    want = []
+    for visitor in {v for v, _ in made}:
+        found = [[]]
+        for t in sorted((t for v, t in made if v == visitor), key=lambda t: (t is not None, t)):
+            if found[-1] and found[-1][-1] != t and (found[-1][-1] is None or t - found[-1][-1] > 30 * minute):
+                found.append([])
+            found[-1].append(t)
+        want += [(visitor, k, len(found), x[0], x[-1], None if x[0] is None else x[-1] - x[0], len(x)) for k, x in enumerate(found, 1)]
+    found = events.sessions(spark.createDataFrame(made, "visitorid long, timestamp long"))
+    assert_rows_equal(found.collect(), want)
+    assert events.sessions(spark.createDataFrame([], "visitorid long, timestamp long")).collect() == []
+
+
+def test_sessions_shuffle_each_event_once(spark):
+    # One visitor has a third of all events.
+    log = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) as visitorid", "id * 1000000 as timestamp")
+    plan = events.sessions(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+
+
 def test_a_longer_log_takes_more_tasks_for_its_sessions(spark, monkeypatch):
     monkeypatch.setattr(events, "TASK_ROWS", 50)
     log = spark.range(3000).selectExpr("id % 300 as visitorid", "id * 1000000 as timestamp")
