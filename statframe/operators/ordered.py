shared_item_sessions: match events with sessions by time slots

Symptom: shared_item_sessions read 39.8 million rows for a log of 4.6 million events.
Evidence: to place events in their sessions, an ordered scan read both tables twice, once to find its ranges, then stored all events and read them again; that took about half of the CPU time.
Fix: as-of joins can now be told until when a row counts; such periods are joined by the time slots they touch, which reads both tables once and spreads a busy visitor over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1834 -> 1133 s, shuffle 6.11 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.57 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8589 -> 4613 s, shuffle 37.12 -> 34.63 GB, spill 0.00 -> 0.00 GB, read 31.10 -> 21.56 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 654 -> 436 MB; with hot keys, at 1 GB of input CPU 1495 -> 829 s, shuffle 5.25 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 3.16 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -86,16 +86,30 @@ def _scan(columns: Sequence[str], sums: Sequence[str], latest: Sequence[str], ch
     return scan
 
 
-def as_of_join(left: DataFrame, right: DataFrame, by: Sequence[str], time: str, values: Sequence[str], at_once: bool = False) -> DataFrame:
+def as_of_join(left: DataFrame, right: DataFrame, by: Sequence[str], time: str, values: Sequence[str], at_once: bool = False,
+               until: str | None = None, slot: int = 1) -> DataFrame:
     """Every row of ``left`` plus ``values`` of the latest row of ``right`` with the same ``by`` and an earlier ``time``.
 
     With ``at_once`` a row of the same time counts too. Without such a row the
     values are NULL. Of several rows of ``right`` with one key and time, the one
     with the largest values counts. NULL keys and times match nothing.
+
+    ``until`` names a value that is the last time at which its row counts. The
+    rows of ``right`` with one key must then be periods that do not overlap. They
+    are joined by the time slots of length ``slot`` that they touch, so no ordered
+    scan is needed, and a busy key is spread over its slots.
     """
     keys = [*by, time]
-    rest = {c: f"_left_{i}" for i, c in enumerate(left.columns) if c not in keys}
     given = {c: f"_right_{i}" for i, c in enumerate(values)}
+    if until is not None:
+        slot_of = lambda c: F.floor(q(c) / slot)
+        periods = right.select(*(q(c).alias(f"_by_{i}") for i, c in enumerate(by)), q(time).alias("_since"), *(q(c).alias(new) for c, new in given.items()),
+                               F.explode(F.sequence(slot_of(time), slot_of(until))).alias("_touched"))
+        begun = F.col("_since") <= q(time) if at_once else F.col("_since") < q(time)
+        same = [q(c) == F.col(f"_by_{i}") for i, c in enumerate(by)] + [F.col("_slot") == F.col("_touched"), begun, q(time) <= q(given[until])]
+        found = left.withColumn("_slot", slot_of(time)).join(periods, same, "left")
+        return found.select(*(q(c) for c in left.columns), *(q(new).alias(c) for c, new in given.items()))
+    rest = {c: f"_left_{i}" for i, c in enumerate(left.columns) if c not in keys}
     usable = right.where(" and ".join(f"`{c}` is not null" for c in keys))
     after = usable.select(*(q(c) for c in keys), F.lit(0 if at_once else 2).alias("_turn"), *(q(c).alias(new) for c, new in given.items()))
     asking = left.select(*(q(c) for c in keys), F.lit(1).alias("_turn"), *(q(c).alias(new) for c, new in rest.items()))

@@ -16,6 +16,8 @@ from statframe.plans.shopping import DAY_MS, in_log
 from statframe.sources import tables, workspace
 
 FUNNEL_DAYS = 30
+SLOT_MS = 1_800_000
+"""Events are matched with sessions by time slots as long as the longest pause within a session."""
 SKETCH_BITS = 13
 """Each day's sketch has 2 to this power counters; the error of a union is about 1.2%."""
 
@@ -83,7 +85,8 @@ def shared_item_sessions(spark: SparkSession, folder: str) -> DataFrame:
     sessions = workspace.stored(event_operators.sessions(log).select("visitorid", "session_no", "start_ms", "end_ms"), f"{path}/sessions")
     touched = log.where("itemid is not null")
     begun = sessions.withColumn("timestamp", F.col("start_ms"))
-    placed = ordered.as_of_join(touched, begun, ["visitorid"], "timestamp", ["session_no", "start_ms", "end_ms"], at_once=True)
+    # No pause in a session is longer than a slot, so it touches at most as many slots as it has events.
+    placed = ordered.as_of_join(touched, begun, ["visitorid"], "timestamp", ["session_no", "start_ms", "end_ms"], at_once=True, until="end_ms", slot=SLOT_MS)
     items = placed.select("visitorid", "session_no", "itemid", "start_ms", "end_ms").distinct()
     # Sessions of one visitor never overlap, so all that do are other visitors'.
     return ordered.count_overlaps(items, ["itemid"], "start_ms", "end_ms", ["visitorid", "session_no"])

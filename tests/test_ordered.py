@@ -50,6 +50,21 @@ def test_as_of_join_stores_only_the_rows_it_returns(spark, monkeypatch):
     assert held[0].where("not _last").count() == 5
 
 
+@pytest.mark.parametrize("at_once", [False, True])
+def test_as_of_join_with_periods_matches_a_plain_search(spark, monkeypatch, at_once):
+    monkeypatch.setattr(ordered, "running", None)  # No ordered scan is needed.
+    rng = random.Random(5)
+    right = [(k, 10 * i, 10 * i + rng.randrange(10), i) for k in [1, 2, None] for i in range(30) if rng.random() < 0.7] + [(1, None, None, 99), (3, -50, 400, 7)]
+    left = [(rng.choice([1, 1, 1, 2, 3, 4, None]), rng.choice([None, *range(-20, 320)]), rng.randrange(3)) for _ in range(500)]
+    found = ordered.as_of_join(spark.createDataFrame(left, "k int, t int, n int"), spark.createDataFrame(right, "k int, t int, last int, n int"),
+                               ["k"], "t", ["last", "n"], at_once, until="last", slot=7)
+    want = []
+    for k, t, n in left:
+        seen = [(last, m) for key, since, last, m in right if None not in (k, t, since) and key == k and (since < t or at_once and since == t) and t <= last]
+        want.append((k, t, n, *(seen[0] if seen else (None, None))))
+    assert_rows_equal(rows(found), want)
+
+
 def test_overlaps_match_a_nested_loop(spark):
     rng = random.Random(3)
     made = [(i, rng.choice(["busy", "busy", "quiet"]), start, start + rng.randrange(6)) for i in range(250) for start in [rng.randrange(300)]]
